@@ -124,7 +124,8 @@ def expanding_folds(curves: DataFrame, folds: int = 2, keys: Sequence[str] = SER
                 .withColumn("_n", F.count(F.lit(1)).over(whole)))
     origins = F.sequence(F.greatest(F.col("_n") - folds, F.lit(min_origin)), F.col("_n") - 1)
     out = (numbered.filter(F.col("_n") - 1 >= min_origin)
-           .withColumn("origin", F.explode(origins).cast("int"))
+           .withColumn("origin", F.explode(origins))
+           .withColumn("origin", F.col("origin").cast("int"))
            .filter(F.col("week_no") <= F.col("origin") + 1))
     role = F.when(F.col("week_no") <= F.col("origin"), "train").otherwise("test")
     return out.withColumn("role", role).drop("_n")

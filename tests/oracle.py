@@ -25,8 +25,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
+        if abs(v) < 1e-9:
+            return 0.0
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,14 +42,14 @@ def _norm(v, digits: int):
 
 
 def rows_of_spark(df, columns):
-    return [tuple(_norm(r[c], 6) for c in columns) for r in df.select(*columns).collect()]
+    return [tuple(_norm(r[c], 9) for c in columns) for r in df.select(*columns).collect()]
 
 
 def rows_of_sql(con, sql, columns):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in columns]
-    return [tuple(_norm(row[i], 6) for i in idx) for row in res.fetchall()]
+    return [tuple(_norm(row[i], 9) for i in idx) for row in res.fetchall()]
 
 
 def assert_same(df, con, sql, columns=None, show=10):
