@@ -4,7 +4,8 @@ They are written for DuckDB with the source tables registered as views under
 their own names, and serve as independent checks of the Spark jobs.
 """
 
-# Clean daily rows: day-first dates, latest export per (site_id, zone_id, date).
+# Clean daily rows: day-first dates, latest export per (site_id, zone_id, date); remaining ties
+# go to the larger value of each further column in table order, so the winner never depends on input order.
 CLEAN_DAILY_CTE = """
 presence_parsed AS (
     SELECT *,
@@ -17,8 +18,23 @@ presence_ranked AS (
            count(*) OVER (PARTITION BY site_id, zone_id, date) AS n_versions,
            row_number() OVER (PARTITION BY site_id, zone_id, date
                               ORDER BY exported_at DESC, total DESC NULLS LAST, bookings DESC NULLS LAST,
-                                       d1 DESC NULLS LAST, d2 DESC NULLS LAST, d3 DESC NULLS LAST,
-                                       d4 DESC NULLS LAST, temp DESC NULLS LAST, rain DESC NULLS LAST) AS rn
+                                       d1 DESC NULLS LAST,
+                                       d2 DESC NULLS LAST,
+                                       d3 DESC NULLS LAST,
+                                       d4 DESC NULLS LAST,
+                                       public_holiday DESC NULLS LAST,
+                                       bridge_day DESC NULLS LAST,
+                                       holiday DESC NULLS LAST,
+                                       weekday_name DESC NULLS LAST,
+                                       week DESC NULLS LAST,
+                                       year DESC NULLS LAST,
+                                       week_label DESC NULLS LAST,
+                                       temp DESC NULLS LAST,
+                                       rain DESC NULLS LAST,
+                                       strike_other DESC NULLS LAST,
+                                       strike_national DESC NULLS LAST,
+                                       strike_rail DESC NULLS LAST,
+                                       strike_prof DESC NULLS LAST) AS rn
     FROM presence_parsed
     WHERE date IS NOT NULL
 ),
