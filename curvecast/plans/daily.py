@@ -15,7 +15,8 @@ from curvecast.functions import dates as D
 from curvecast.operators import series as S
 from curvecast.operators import weekly as W
 from curvecast.plans.sql_common import CLEAN_DAILY_CTE, TOTAL_WEEKS_CTE
-from curvecast.plans.workspace import SourceTables
+from curvecast.plans.workspace import CLEAN_SOURCES, ENRICHED_SOURCES, SourceTables
+from curvecast.sources import presence
 from curvecast.sources.presence import CLEAN_COLUMNS
 
 KEYS = ["site_id", "zone_id"]
@@ -27,7 +28,8 @@ def load_presence_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean daily rows: one latest export per zone and day, written with its quarantine."""
     t = SourceTables(spark, tables_dir)
     t.write(t.quarantine, "presence_quarantine")
-    return t.persist(t.clean_daily.select(*CLEAN_COLUMNS), "clean_daily")
+    clean = presence.clean_daily(t.raw("presence_days"))
+    return t.publish(clean.select(*CLEAN_COLUMNS), "clean_daily", CLEAN_SOURCES)
 
 
 CLEAN_DAILY_ROWS_SQL = "WITH " + CLEAN_DAILY_CTE + """
@@ -91,7 +93,7 @@ FROM d WHERE date IS NOT NULL GROUP BY 1, 2
 def enrich_daily_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched daily table the models train on, written and read back."""
     t = SourceTables(spark, tables_dir)
-    return t.persist(t.enriched_daily, "enriched_daily")
+    return t.publish(t.enriched_daily, "enriched_daily", ENRICHED_SOURCES)
 
 
 ENRICHED_DAILY_SQL = "WITH " + CLEAN_DAILY_CTE + """,

@@ -8,6 +8,7 @@ persist are written under the session's shared work folder.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,62 @@ from pyspark.sql import functions as F
 
 from curvecast.session import work_path
 from curvecast.sources import covariates, presence
-from curvecast.sources.tables import read_table
+from curvecast.sources.tables import read_table, table_path
+
+
+# Setting that lets jobs of one session reuse the clean tables an earlier job wrote.
+REUSE_CONF = "curvecast.reuse.written"
+
+# (application id, source table fingerprint, table name) -> path of a table written in this session.
+_WRITTEN: dict[tuple[str, str, str], str] = {}
+
+CLEAN_SOURCES = ("presence_days",)
+ENRICHED_SOURCES = ("presence_days", "weather_days", "strike_days", "room_bookings", "sites")
 
 
 class SourceTables:
-    """The source tables of one folder and the clean daily tables built on them."""
+    """The source tables of one folder and the clean daily tables built on them.
+
+    load_presence_days and enrich_daily_presence write the clean and enriched
+    daily tables; later jobs of the same session over the same, unchanged
+    source files read those tables instead of re-deriving them, as the jobs of
+    a daily pipeline would.  Setting curvecast.reuse.written to false makes
+    every job derive them from the raw tables.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
 
+    def _fingerprint(self, name: str) -> str | None:
+        path = table_path(self.tables_dir, name)
+        if "://" in path and not path.startswith("file:"):
+            return None
+        local = path.replace("file:", "")
+        if not os.path.exists(local):
+            return None
+        st = os.stat(local)
+        return f"{os.path.abspath(local)}:{st.st_mtime_ns}:{st.st_size}"
+
+    def _reuse_key(self, name: str, sources: tuple[str, ...]) -> tuple[str, str, str] | None:
+        if self.spark.conf.get(REUSE_CONF, "true").lower() != "true":
+            return None
+        prints = [self._fingerprint(s) for s in sources]
+        if any(p is None for p in prints):
+            return None
+        return (self.spark.sparkContext.applicationId, "|".join(prints), name)
+
+    def written(self, name: str, sources: tuple[str, ...]) -> DataFrame | None:
+        key = self._reuse_key(name, sources)
+        if key is not None and key in _WRITTEN:
+            return self.spark.read.parquet(_WRITTEN[key])
+        return None
+
+    def remember(self, name: str, path: str, sources: tuple[str, ...]) -> None:
+        key = self._reuse_key(name, sources)
+        if key is not None:
+            _WRITTEN[key] = path
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
@@ -33,7 +80,8 @@ class SourceTables:
     @cached_property
     def clean_daily(self) -> DataFrame:
         """One latest-export row per (site_id, zone_id, date)."""
-        return presence.clean_daily(self.raw("presence_days"))
+        reused = self.written("clean_daily", CLEAN_SOURCES)
+        return reused if reused is not None else presence.clean_daily(self.raw("presence_days"))
 
     @cached_property
     def clean_daily_with_calendar(self) -> DataFrame:
@@ -63,6 +111,9 @@ class SourceTables:
     @cached_property
     def enriched_daily(self) -> DataFrame:
         from curvecast.operators.enrich import enrich_daily
+        reused = self.written("enriched_daily", ENRICHED_SOURCES)
+        if reused is not None:
+            return reused
         return enrich_daily(self.clean_daily, self.weather, self.strikes, self.bookings, self.site_country)
 
     # --- persistence ----------------------------------------------------------
@@ -83,6 +134,12 @@ class SourceTables:
         """Write a table and read it back, cutting the lineage of what follows."""
         return self.spark.read.parquet(self.write(df, name))
 
+    def publish(self, df: DataFrame, name: str, sources: tuple[str, ...]) -> DataFrame:
+        """Write a shared clean table, let later jobs of this session reuse it, and read it back."""
+        path = self.write(df, name)
+        self.remember(name, path, sources)
+        return self.spark.read.parquet(path)
+
 
 def with_columns_order(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(c) for c in columns])
