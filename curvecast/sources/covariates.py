@@ -43,13 +43,13 @@ def bookings_daily(raw: DataFrame) -> DataFrame:
     """One booking total per (site_id, date).
 
     Exact repeats count once; the remaining distinct rows of a day are summed
-    (partial rows of a day add up).  Both steps group on a superset of
-    (site_id, date), so one exchange on those keys serves them.
+    (partial rows of a day add up).  Both steps aggregate partially before
+    their exchange, so repeats of a busy site-day collapse map-side instead of
+    landing in one task.
     """
     typed = (raw.withColumn("date", parse_iso_date("start_date"))
              .filter(F.col("date").isNotNull()))
-    distinct_rows = (typed.repartition("site_id", "date")
-                     .select("site_id", "date", "start_date", "total_reservations").distinct())
+    distinct_rows = typed.select("site_id", "date", "start_date", "total_reservations").distinct()
     return (distinct_rows.groupBy("site_id", "date")
             .agg(F.sum("total_reservations").cast("long").alias("total_reservations")))
 

@@ -6,11 +6,12 @@ clean table keeps, per (site_id, zone_id, date), the latest export.  Rows whose
 date text does not parse go to a quarantine table instead of being dropped
 silently.
 
-Scale: the raw table is repartitioned once by series (site_id, zone_id).  That
-one exchange serves the latest-wins aggregate and every later per-series
-window or weekly aggregate, which all require a clustering on a superset of
-the series keys.  A series holds at most one row per calendar day, so no task
-ever sees an unbounded group, even for a campus holding a third of all rows.
+Scale: the latest-wins aggregate runs partially on each input split before the
+exchange on (site_id, zone_id, date), so re-exports and repeats of a key
+collapse map-side and a hot series (even a third of all raw rows) is spread
+over its days rather than sent to one task.  After cleaning, a series holds at
+most one row per calendar day, so the later per-series windows and weekly
+aggregates shuffle bounded groups.
 """
 
 from __future__ import annotations
@@ -79,8 +80,7 @@ def clean_daily(raw: DataFrame, keep_calendar: bool = False) -> DataFrame:
         *[F.col(c) for c in _PAYLOAD if c not in ("exported_at", "total", "bookings")],
     )
     payload = F.struct(*[F.col(c) for c in _PAYLOAD])
-    agg = (parsed.repartition(*SERIES_KEYS)
-           .groupBy(*DAILY_KEYS)
+    agg = (parsed.groupBy(*DAILY_KEYS)
            .agg(F.max_by(payload, order).alias("w"), F.count(F.lit(1)).alias("n_versions")))
     cols = [F.col(k) for k in DAILY_KEYS]
     for c in _PAYLOAD:
