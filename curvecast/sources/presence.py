@@ -74,7 +74,11 @@ def clean_daily(raw: DataFrame, keep_calendar: bool = False) -> DataFrame:
     NULL, the weekday name is trimmed and lower-cased, and n_versions counts
     the input rows of the key, exact repeats included.
     """
-    parsed = with_parsed_date(raw).filter(F.col("date").isNotNull())
+    return latest_per_day(with_parsed_date(raw).filter(F.col("date").isNotNull()), keep_calendar)
+
+
+def latest_per_day(parsed: DataFrame, keep_calendar: bool = False) -> DataFrame:
+    """The latest-export choice of `clean_daily` over rows that already carry a typed `date`."""
     order = F.struct(
         F.col("exported_at"), F.col("total"), F.col("bookings"),
         *[F.col(c) for c in _PAYLOAD if c not in ("exported_at", "total", "bookings")],
