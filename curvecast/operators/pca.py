@@ -1,9 +1,10 @@
 """Principal components of standardised columns, per group.
 
-The covariance of the z-scores of each group is one Spark aggregate
-(population covariances of every column pair on the complete rows).  Only
-that small k x k matrix per group goes to NumPy, in a grouped pandas UDF whose
-groups are single pre-aggregated rows; the data rows never leave Spark.
+The covariance of the z-scores of each group comes from the one-pass pairwise
+co-moments of the complete rows (`curvecast.operators.moments`).  Only the
+small k x k matrix per group goes to NumPy for the eigen-decomposition, in a
+grouped pandas UDF whose groups are single pre-aggregated rows; the data rows
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,25 +16,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvecast.operators.moments import pairwise_comoments
+
 
 def covariance_stats(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per group: row count, means, population deviations and the pairwise covariance matrix (flattened)."""
-    cols = list(cols)
+    """Per group: row count, means, population deviations and the covariance matrix (flattened, row-major).
+
+    Expects complete rows (every column non-null), so every pair counts the same rows.
+    """
+    cols, keys = list(cols), list(keys)
     k = len(cols)
-    x = [F.col(c).cast("double") for c in cols]
-    cov = []
-    for i in range(k):
-        for j in range(k):
-            a, b = (i, j) if i <= j else (j, i)
-            cov.append((a, b))
-    uniq = sorted(set(cov))
-    aggs = [F.count(F.lit(1)).alias("n"),
-            F.array(*[F.avg(c) for c in x]).alias("means"),
-            F.array(*[F.stddev_pop(c) for c in x]).alias("sds")]
-    aggs += [F.covar_pop(x[a], x[b]).alias(f"_c{a}_{b}") for a, b in uniq]
-    stats = df.groupBy(*keys).agg(*aggs)
-    return stats.select(*keys, "n", "means", "sds",
-                        F.array(*[F.col(f"_c{a}_{b}") for a, b in cov]).alias("cov"))
+    mom = pairwise_comoments(df, cols, keys)
+    key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in mom.schema.fields if f.name in keys)
+
+    def matrices(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = float(pdf["n"].max())
+        i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
+        cov = np.zeros((k, k))
+        cov[i, j] = pdf["c"].to_numpy() / n
+        cov[j, i] = cov[i, j]
+        diag = pdf[i == j].sort_values("i")
+        means = diag["mean_i"].to_numpy()
+        sds = np.sqrt(np.maximum(diag["m2_i"].to_numpy() / n, 0.0))
+        return pd.DataFrame({**{kk: [pdf[kk].iloc[0]] for kk in keys}, "n": [int(n)], "means": [means.tolist()],
+                             "sds": [sds.tolist()], "cov": [cov.ravel().tolist()]})
+
+    schema = f"{key_fields}, n long, means array<double>, sds array<double>, cov array<double>"
+    return mom.groupBy(*keys).applyInPandas(matrices, schema)
 
 
 def _eigen(cols: Sequence[str], keys: Sequence[str]):

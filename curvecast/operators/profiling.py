@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvecast.operators.moments import pairwise_comoments
+
 
 def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """(keys..., column_name, value double) for the non-null values of the columns."""
@@ -137,30 +139,18 @@ def column_info(df: DataFrame) -> DataFrame:
 def correlation_pairs(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered pair of columns on pairwise-complete rows.
 
-    Each row is expanded once into its column pairs (an unpivot, which Spark
-    runs as a codegen'd Expand feeding a partial aggregate), and the stable
-    co-moment aggregates run per (keys, pair).  The plan stays small however
-    many columns there are, and only one row per group and pair is shuffled.
+    The co-moments of all pairs come from one pass over the rows
+    (`pairwise_comoments`); only one small row per group and pair is shuffled.
     NULL when fewer than two complete rows or either column has zero variance on them.
     """
-    cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    packed = df.select(*keys, *[F.struct(F.col(cols[i]).cast("double").alias("a"),
-                                         F.col(cols[j]).cast("double").alias("b")).alias(f"p{i}_{j}")
-                                for i, j in pairs])
-    long = packed.unpivot(list(keys), [f"p{i}_{j}" for i, j in pairs], "pair", "v")
-    # regr_* aggregates skip rows where either value is NULL: pairwise-complete rows only.
-    agg = long.groupBy(*keys, "pair").agg(
-        F.regr_count("v.b", "v.a").alias("n"), F.regr_sxy("v.b", "v.a").alias("sxy"),
-        F.regr_sxx("v.b", "v.a").alias("sxx"), F.regr_syy("v.b", "v.a").alias("syy"))
-    names = df.sparkSession.createDataFrame(
-        [(f"p{i}_{j}", cols[i], cols[j]) for i, j in pairs], "pair string, col_a string, col_b string")
-    # One row per column pair: bounded by the column count, safe to broadcast.
-    grid = F.broadcast(names)
-    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    one = agg.join(grid, "pair").select(*keys, "col_a", "col_b", corr.alias("corr"),
-                                         F.col("n").cast("long").alias("n_pairs"))
+    cols, keys = list(cols), list(keys)
+    mom = pairwise_comoments(df, cols, keys)
+    names = F.array(*[F.lit(c) for c in cols])
+    corr = F.when((F.col("n") >= 2) & (F.col("m2_i") > 0) & (F.col("m2_j") > 0),
+                  F.col("c") / F.sqrt(F.col("m2_i") * F.col("m2_j")))
+    one = mom.select(*keys, F.element_at(names, F.col("i") + 1).alias("col_a"),
+                     F.element_at(names, F.col("j") + 1).alias("col_b"), corr.alias("corr"),
+                     F.col("n").cast("long").alias("n_pairs"))
     mirror = one.filter(F.col("col_a") != F.col("col_b")).select(
         *keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr", "n_pairs")
     return one.unionByName(mirror)
