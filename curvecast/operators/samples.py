@@ -93,23 +93,24 @@ def padded_history(curves: DataFrame, max_weeks: int = 44, bookings_scale: float
     Sample i sits on the row of its target week i + 2; its history is weeks
     i - max_weeks .. i - 1 (oldest first), so it ends three weeks before the
     target and sample 0 is all zeros.  x is days x channels (5 x 88).
+
+    Each week first becomes five day pairs [total, bookings / scale]; one
+    window per day collects the pairs of the history weeks (a window frame
+    feeds its rows in the window's week order) and flattens them, so row d of
+    x is built directly, with no per-element lambdas and inside codegen.
     """
     w = _w(keys)
     frame = w.rowsBetween(-(max_weeks + 2), -3)
-    hist = F.collect_list(F.struct(F.col("week_start"), F.col("total_curve").alias("t"),
-                                   F.col("bookings_curve").alias("b"))).over(frame)
     width = 2 * max_weeks
-    zero = F.array(*[F.lit(0.0)] * CURVE_LEN)
-    numbered = number_weeks(curves, keys, col="_wk")
-    out = numbered.withColumn("_h", F.array_sort(hist)).filter(F.col("_wk") >= 2)
-    chans = F.flatten(F.transform("_h", lambda h: F.array(
-        h["t"], F.transform(h["b"], lambda v: v / F.lit(bookings_scale)))))
-    padded = F.concat(chans, F.array_repeat(zero, F.lit(width) - F.size(chans)))
-    x = F.transform(F.sequence(F.lit(0), F.lit(CURVE_LEN - 1)),
-                    lambda d: F.transform(F.col("_p"), lambda c: F.element_at(c, d + 1)))
-    return (out.withColumn("_p", padded).withColumn("x", x)
+    days = []
+    for d in range(CURVE_LEN):
+        pair = F.array(F.col("total_curve")[d], F.col("bookings_curve")[d] / F.lit(bookings_scale))
+        flat = F.flatten(F.collect_list(pair).over(frame))
+        days.append(F.concat(flat, F.array_repeat(F.lit(0.0), F.lit(width) - F.size(flat))))
+    numbered = curves.select("*", (F.row_number().over(w) - 1).alias("_wk"), F.array(*days).alias("x"))
+    return (numbered.filter(F.col("_wk") >= 2)
             .withColumn("target", F.col("total_curve"))
-            .drop("_wk", "_h", "_p"))
+            .drop("_wk"))
 
 
 def expanding_folds(curves: DataFrame, folds: int = 2, keys: Sequence[str] = SERIES_KEYS,
