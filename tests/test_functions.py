@@ -162,3 +162,17 @@ def test_metrics(spark):
 def test_best_epoch(spark):
     df = spark.createDataFrame([(1, 1, 5.0), (1, 2, 3.0), (1, 3, 3.0), (1, 4, 4.0)], "run int, epoch int, valid_loss double")
     assert E.best_epoch(df, ["run"]).first().best_epoch == 2
+
+
+def test_sequences_hold_the_previous_days_oldest_first(spark):
+    import datetime as dt
+
+    from curvecast.operators.series import sequences
+    day0 = dt.date(2023, 1, 2)
+    rows = [(1, 1, day0 + dt.timedelta(i), float(i), 10.0 * i, 100 + i) for i in range(10)]
+    rows += [(1, 2, day0 + dt.timedelta(i), float(i), 0.0, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "site_id long, zone_id long, date date, a double, b double, total long")
+    got = {(r.zone_id, r.date): (r.x, r.y) for r in sequences(df, ["a", "b"], "total", 3).collect()}
+    want = {(1, day0 + dt.timedelta(t)): ([[float(i), 10.0 * i] for i in range(t - 3, t)], float(100 + t))
+            for t in range(3, 10)}
+    assert got == want
