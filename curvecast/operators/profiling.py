@@ -148,9 +148,12 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], keys: Sequence[str] =
     names = F.array(*[F.lit(c) for c in cols])
     corr = F.when((F.col("n") >= 2) & (F.col("m2_i") > 0) & (F.col("m2_j") > 0),
                   F.col("c") / F.sqrt(F.col("m2_i") * F.col("m2_j")))
-    one = mom.select(*keys, F.element_at(names, F.col("i") + 1).alias("col_a"),
-                     F.element_at(names, F.col("j") + 1).alias("col_b"), corr.alias("corr"),
-                     F.col("n").cast("long").alias("n_pairs"))
-    mirror = one.filter(F.col("col_a") != F.col("col_b")).select(
-        *keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr", "n_pairs")
-    return one.unionByName(mirror)
+    a = F.element_at(names, F.col("i") + 1)
+    b = F.element_at(names, F.col("j") + 1)
+    n = F.col("n").cast("long")
+    # Both orders of a pair from the same row, so the co-moments are computed once.
+    orders = F.array(F.struct(a.alias("col_a"), b.alias("col_b")),
+                     F.when(F.col("i") != F.col("j"), F.struct(b.alias("col_a"), a.alias("col_b"))))
+    return (mom.select(*keys, F.explode(orders).alias("_o"), corr.alias("corr"), n.alias("n_pairs"))
+            .filter(F.col("_o").isNotNull())
+            .select(*keys, "_o.col_a", "_o.col_b", "corr", "n_pairs"))
