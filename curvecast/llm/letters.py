@@ -24,3 +24,15 @@ def letter_symbols() -> np.ndarray:
 def code_points(texts: list[str]) -> np.ndarray:
     """The code points of all texts, one after another, with a space after each."""
     return np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+LOWER, UPPER, DIGIT, SPACE, MARK = 1, 2, 3, 4, 5
+
+
+@lru_cache(maxsize=1)
+def character_classes() -> np.ndarray:
+    """The class of every code point; letters without case count as LOWER."""
+    def kind(c: str) -> int:
+        return (UPPER if c.isupper() else LOWER) if c.isalpha() else DIGIT if c.isdigit() else SPACE if c.isspace() else MARK
+
+    return np.array([kind(chr(i)) for i in range(0x110000)], np.uint8)

@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvecast.llm import decontamination, fingerprints, language, packing, token_files
-from curvecast.llm.tables import in_fold, read
+from curvecast.llm import (decontamination, fingerprints, language, packing, personal_data, quality, secrets, token_files,
+                           top_scores, toxicity)
+from curvecast.llm.spans import count_kind, listed
+from curvecast.llm.tables import in_fold, read, saved
 from curvecast.session import work_path
 
 SHINGLE_WORDS, MOST_BITS = 3, 3  # of the near-duplicate fingerprints
+TOXIC_SAMPLE = 2000  # documents of each label that train the toxicity model at most
 
 
 def vocabulary(name: str) -> str:
@@ -58,3 +61,49 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     leaks = decontamination.benchmark_overlaps(docs, read(spark, tables_dir, "benchmark"))
     return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in every document: counts, a checksum of the strong ones, and all spans."""
+    found = secrets.find_secrets(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *(count_kind(F.col("strong_spans"), k).alias(f"n_{k}") for k in secrets.BASE_KINDS),
+                        F.sha2(listed(F.col("strong_spans")), 256).alias("base_sha256"), listed(F.col("secret_spans")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data and of terms that disclose it: counts, a checksum of the former, and all spans."""
+    found = personal_data.find_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *(count_kind(F.col("base"), k).alias(f"n_{k}") for k in personal_data.BASE_KINDS),
+                        F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("all")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, as learned from the labels of the other three quarters."""
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    docs = saved(read(spark, tables_dir, "documents").select(
+        "doc_id", held_out.alias("held_out"), quality.document_statistics(F.col("text")).alias("statistics")), "statistics")
+    labels = read(spark, tables_dir, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    model = quality.train_quality(docs.where("not held_out").join(labels, "doc_id").select("statistics", "label"))
+    return scored(docs.select("doc_id", "held_out", quality.quality_score(F.col("statistics"), model).alias("score")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score and offending places, as learned from the labels of the other two thirds."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", in_fold(F.col("doc_id"), 3, 1).alias("held_out"))
+    labels = read(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
+    known = docs.where("not held_out").join(labels, "doc_id").select("text", "label")
+    model = toxicity.train_toxicity(*toxicity.labelled_sample(known, TOXIC_SAMPLE))
+    found = docs.select("doc_id", "held_out", toxicity.toxic_words(docs, model).alias("found"))
+    return scored(found.select("doc_id", "held_out", "found.score", "found.spans"))
+
+
+def scored(df: DataFrame) -> DataFrame:
+    """Add predicted: 1 from a score of 0.7."""
+    rest = [c for c in df.columns if c not in ("doc_id", "held_out", "score")]
+    return df.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), *rest)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", top_scores.whole_components(F.col("embedding")).alias("parts"))
+    return top_scores.top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)
