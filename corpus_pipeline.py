@@ -23,12 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest doc_id, once if it is repeated."""
-    # A place written with the rows tells repeated rows apart, however often they are read.
-    placed = saved(docs.withColumn(PLACE, F.monotonically_increasing_id()), "placed")
-    found = fingerprints.near_duplicates(placed.select("doc_id", PLACE, "text"), SHINGLE_WORDS, MOST_BITS)
-    first = found.groupBy("fp", "component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", PLACE)).alias("first"))
-    kept = first.where("component_id is null or first.doc_id = component_id").groupBy("component_id").agg(F.min(f"first.{PLACE}").alias(PLACE))
-    return placed.join(kept.select(PLACE), PLACE, "left_semi").select(docs.columns)
+    return fingerprints.one_of_each_group(docs, SHINGLE_WORDS, MOST_BITS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +42,6 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), end_id=2)
 
 
-PLACE = "place_in_table"
 STAGES = [
     ("language", keep_known_languages),
     ("near_duplicates", keep_one_of_each_group),

@@ -97,6 +97,7 @@ def choose_thresholds(total: int, both: np.ndarray, most: int) -> list[tuple[lis
     """The cheapest groups of bits and thresholds that find every pair within most bits."""
     one = np.diag(both) / max(total, 1)
     differ = 2 * one * (1 - one)  # chance that two fingerprints differ in a bit
+    total = max(total, 1)  # so that an empty table does not make all choices look free
     best, best_cost = [], np.inf
     for m in range(1, most + 2):
         groups = group_bits(total, both, m)
@@ -167,19 +168,37 @@ def connected(links: DataFrame) -> DataFrame:
         pairs = saved(below(larger, F.lit(True), True), "links")
 
 
-def near_duplicates(docs: DataFrame, words: int, most: int) -> DataFrame:
-    """Every row with the fingerprint of its text and the smallest doc_id of its group.
+def group_fingerprints(rows: DataFrame, most: int) -> DataFrame:
+    """The group of every distinct fingerprint in rows (fp, doc_id): fp, root (names the group) and component_id.
 
-    docs needs doc_id and text; other columns but text pass through, so callers
-    choose what travels.  Texts without words share fingerprint 0 and are linked
-    like any other.  Repeated rows and equal texts fall into one group.  Columns
-    added: fp, component_id (null only if no row of the group has a doc_id).
+    component_id is the smallest doc_id of the group's rows, null only if none has one.
     """
-    keep = [c for c in docs.columns if c != "text"]
-    rows = saved(docs.select(*keep, fingerprint(F.col("text"), words).alias("fp")), "fingerprints")
     prints = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     roots = connected(link_fingerprints(prints, most))
     placed = prints.join(roots, prints.fp == roots.node, "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = saved(placed.join(smallest, "root").select("fp", "component_id"), "fingerprint_groups")
-    return rows.join(groups, "fp").select(*keep, "fp", "component_id")
+    return saved(placed.join(smallest, "root").select("fp", "root", "component_id"), "fingerprint_groups")
+
+
+def near_duplicates(docs: DataFrame, words: int, most: int) -> DataFrame:
+    """Every row of docs (doc_id, text) as doc_id, fp and component_id, the smallest doc_id of its group.
+
+    Texts without words, null ones too, share fingerprint 0 and are linked like
+    any other.  Repeated rows and equal texts fall into one group.
+    """
+    rows = saved(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "fingerprints")
+    return rows.join(group_fingerprints(rows, most), "fp").select("doc_id", "fp", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, words: int, most: int) -> DataFrame:
+    """The rows of docs that stand for their group: that with the smallest doc_id, once if it is repeated.
+
+    All columns stay as they are.
+    """
+    place = next(n for n in (f"place_{i}" for i in range(len(docs.columns) + 1)) if n not in docs.columns)
+    # A place written with the rows tells repeated rows apart, however often they are read.
+    placed = saved(docs.withColumn(place, F.monotonically_increasing_id()), "placed")
+    rows = saved(placed.select("doc_id", F.col(place).alias("place"), fingerprint(F.col("text"), words).alias("fp")), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "place")
+    kept = rows.groupBy("fp").agg(F.min(first).alias("first")).join(group_fingerprints(rows, most), "fp").groupBy("root").agg(F.min("first").alias("first"))
+    return placed.join(kept.select(F.col("first.place").alias(place)), place, "left_semi").select(docs.columns)

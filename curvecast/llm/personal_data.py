@@ -50,12 +50,16 @@ def base_spans(text: Column) -> Column:
 
 
 def nearby_terms(text: Column, spans: Column, reach: int) -> Column:
-    """(entity, term, start, end) for the whole words within reach characters of each span and outside all spans."""
+    """(entity, term, start, end, around) for the whole words within reach characters of each span and outside all spans.
+
+    around is a hash of the span's surroundings, by which copied passages are told.
+    """
     def around(span: Column) -> Column:
         first = F.greatest(span["start"] - reach, F.lit(0))
         sides = [(first, span["start"] - first), (span["end"], F.lit(reach))]
+        passage = F.xxhash64(F.substring(text, first + 1, span["end"] - first + reach))
         found = [F.transform(matches(F.substring(text, at + 1, size), "term", 4, TERM), lambda t, at=at: F.struct(
-            span["value"].alias("entity"), F.lower(t["value"]).alias("term"), (t["start"] + at).alias("start"), (t["end"] + at).alias("end"))) for at, size in sides]
+            span["value"].alias("entity"), F.lower(t["value"]).alias("term"), (t["start"] + at).alias("start"), (t["end"] + at).alias("end"), passage.alias("around"))) for at, size in sides]
         return F.concat(*found)
 
     def whole(t: Column) -> Column:
@@ -69,8 +73,8 @@ def find_personal_data(docs: DataFrame, reach: int = 60, disclosure: float = 0.8
     """Every row of docs but its text, with base (spans by form) and all (with the disclosing terms).
 
     A term is disclosing near an entity if it carries at least the given share
-    of the entity's information and support documents show both together.  All
-    counts cover all documents.  A null text counts as empty.  Repeated rows
+    of the entity's information and both stand together in support different
+    passages.  All counts cover all documents.  A null text counts as empty.  Repeated rows
     count as often as they occur.
     """
     text = F.coalesce("text", F.lit(""))
@@ -81,8 +85,9 @@ def find_personal_data(docs: DataFrame, reach: int = 60, disclosure: float = 0.8
 
     total = rows.count()
     entities = rows.select(F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = rows.select(F.explode(F.array_distinct(F.transform("near", lambda t: F.struct(t["entity"], t["term"])))).alias("p")).groupBy(
-        F.col("p.entity").alias("entity"), F.col("p.term").alias("term")).agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
+    pairs = rows.select(F.explode(F.array_distinct(F.transform("near", lambda t: F.struct(t["entity"], t["term"], t["around"])))).alias("p")).groupBy(
+        F.col("p.entity").alias("entity"), F.col("p.term").alias("term"), F.col("p.around").alias("around")).agg(F.count("*").alias("n")).groupBy(
+        "entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("passages")).where(F.col("passages") >= support)
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     share = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log(total / F.col("n_entity"))
     revealing = saved(pairs.join(entities, "entity").join(words, "term").where((F.col("n_entity") < total) & (share >= disclosure)).select(
