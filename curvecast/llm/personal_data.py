@@ -56,11 +56,14 @@ def nearby_terms(text: Column, spans: Column, reach: int) -> Column:
     """
     def around(span: Column) -> Column:
         first = F.greatest(span["start"] - reach, F.lit(0))
-        sides = [(first, span["start"] - first), (span["end"], F.lit(reach))]
         passage = F.xxhash64(F.substring(text, first + 1, span["end"] - first + reach))
-        found = [F.transform(matches(F.substring(text, at + 1, size), "term", 4, TERM), lambda t, at=at: F.struct(
-            span["value"].alias("entity"), F.lower(t["value"]).alias("term"), (t["start"] + at).alias("start"), (t["end"] + at).alias("end"), passage.alias("around"))) for at, size in sides]
-        return F.concat(*found)
+
+        def side(at: Column, size: Column) -> Column:
+            return F.transform(matches(F.substring(text, at + 1, size), "term", 4, TERM), lambda t: F.struct(
+                span["value"].alias("entity"), F.lower(t["value"]).alias("term"), (t["start"] + at).alias("start"),
+                (t["end"] + at).alias("end"), passage.alias("around")))
+
+        return F.concat(side(first, span["start"] - first), side(span["end"], F.lit(reach)))
 
     def whole(t: Column) -> Column:
         cut = F.substring(text, t["start"], 1).rlike(TERM[:-5]) & (t["start"] > 0) | F.substring(text, t["end"] + 1, 1).rlike(TERM[:-5])

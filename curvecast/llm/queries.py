@@ -18,7 +18,7 @@ from curvecast.llm.tables import in_fold, read, saved
 from curvecast.session import work_path
 
 SHINGLE_WORDS, MOST_BITS = 3, 3  # of the near-duplicate fingerprints
-TOXIC_SAMPLE = 2000  # documents of each label that train the toxicity model at most
+TOXIC_SAMPLE = 1500  # documents of each label that train the toxicity model at most
 
 
 def vocabulary(name: str) -> str:

@@ -114,19 +114,20 @@ def evidence(tagged: list[np.ndarray]) -> np.ndarray:
     return np.log(np.array([(p * p).sum() for p in tagged]) + 0.05)
 
 
-def telling_words(texts: list[set[str]], toxic: np.ndarray, least: int = 3, purity: float = 0.8) -> set[str]:
-    """Words in at least so many toxic documents and, per document of each kind, mostly in those."""
+def telling_words(texts: list[set[str]], toxic: np.ndarray, least: int = 3, least_share: float = 0.01, purity: float = 0.8) -> set[str]:
+    """Words in at least so many toxic documents, and that share of them, and for documents of each kind mostly in those."""
     seen = [Counter(), Counter()]
     for words, label in zip(texts, toxic):
         seen[int(label)].update(words)
     ratio = max(toxic.sum(), 1) / max((1 - toxic).sum(), 1)
-    return {w for w, n in seen[1].items() if n >= least and n >= purity * (n + (seen[0][w] + 0.5) * ratio)}
+    enough = max(least, least_share * toxic.sum())
+    return {w for w, n in seen[1].items() if n >= enough and n >= purity * (n + (seen[0][w] + 0.5) * ratio)}
 
 
 def train_toxicity(texts: list[str], labels: np.ndarray, weight: np.ndarray | None = None, rounds: int = 30, ridge: float = 1e-3) -> ToxicityModel:
     """Fit the field to labelled documents held in memory, by gradient steps scaled to each weight's history.
 
-    weight says how many documents each one stands for when the score is fitted.
+    weight says how much each document counts when the score is fitted.
     Without toxic documents or telling words every text gets a low score.
     """
     words = [WORD.findall(t.lower()) for t in texts]
@@ -139,7 +140,7 @@ def train_toxicity(texts: list[str], labels: np.ndarray, weight: np.ndarray | No
     truth = [np.array([label and w in toxic for w in doc], float) for doc, label in zip(words, labels)]
     flat, target = np.concatenate(rows), np.concatenate(truth)
     n = len(names)
-    weights, bias, moves = np.zeros(n + 1), -4.0, np.zeros((2, 2))
+    weights, bias, moves = np.append(np.full(n, 9.0), 0.0), -6.0, np.zeros((2, 2))
     history = np.full(n + 6, 1e-8)
     steps = np.zeros((2, 2))
     for y in truth:
@@ -162,14 +163,14 @@ def train_toxicity(texts: list[str], labels: np.ndarray, weight: np.ndarray | No
 
 
 def labelled_sample(docs: DataFrame, most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """At most this many documents of each label (text, label), by hash of the text; and how many each stands for."""
+    """At most this many documents of each label (text, label), by hash of the text, with weights that make the labels equal."""
     texts, labels, weight = [], [], []
     for label in (0, 1):
         own = docs.where((F.col("label") == label) & F.col("text").isNotNull()).select("text")
         part = [r.text for r in own.orderBy(F.xxhash64("text")).limit(most).collect()]
         texts += part
         labels += [label] * len(part)
-        weight += [own.count() / max(len(part), 1)] * len(part)
+        weight += [most / max(len(part), 1)] * len(part)
     return texts, np.array(labels), np.array(weight)
 
 
