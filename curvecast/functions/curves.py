@@ -62,10 +62,6 @@ def l2_norm(f: Column | str, grid: Sequence[float] = GRID) -> Column:
     return F.sqrt(inner_product(f, f, grid))
 
 
-def scale_curve(f: Column | str, factor: Column, n: int = CURVE_LEN) -> Column:
-    return F.array(*[item(f, j) * factor for j in range(n)])
-
-
 def divide_curve(f: Column | str, divisor: float, n: int = CURVE_LEN) -> Column:
     return F.array(*[item(f, j) / F.lit(float(divisor)) for j in range(n)])
 
@@ -99,10 +95,6 @@ def round_half_even(f: Column | str, digits: int = 1, n: int = CURVE_LEN) -> Col
     return F.array(*[F.bround(item(f, j), digits) for j in range(n)])
 
 
-def truncate_curve(f: Column | str, n: int = CURVE_LEN) -> Column:
-    return F.array(*[item(f, j).cast("long") for j in range(n)])
-
-
 def curve_has_no_null(f: Column | str, n: int = CURVE_LEN) -> Column:
     out = item(f, 0).isNotNull()
     for j in range(1, n):
@@ -114,14 +106,6 @@ def curve_min(f: Column | str, n: int = CURVE_LEN) -> Column:
     return F.least(*[item(f, j) for j in range(n)])
 
 
-def add_curves(a: Column | str, b: Column | str, n: int = CURVE_LEN) -> Column:
-    return F.array(*[item(a, j) + item(b, j) for j in range(n)])
-
-
-def sub_curves(a: Column | str, b: Column | str, n: int = CURVE_LEN) -> Column:
-    return F.array(*[item(a, j) - item(b, j) for j in range(n)])
-
-
 def transpose(matrix: Column | str, rows: int, cols: int) -> Column:
     """rows x cols nested array to cols x rows."""
     m = _col(matrix)

@@ -17,7 +17,7 @@ SERIAL_EPOCH = "1899-12-30"
 WEEKDAY_NAMES_FR = ["lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche"]
 
 _DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def parse_day_first(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """`yyyy-MM-dd` text to a date; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_SHAPE), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(_ISO_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def serial_to_date(c: Column | str) -> Column:

@@ -127,7 +127,9 @@ def ets_scores(series: DataFrame) -> DataFrame:
     """One-step exponential-smoothing forecast, form and parameters chosen by AICc per group.
 
     The fixed grid is exploded per group (a generator, not a join) and each
-    candidate's errors are folded over the group's score array.
+    candidate's errors are folded over the group's score array.  Where the
+    series is too short for the criterion, the form with the fewest parameters
+    wins, then the smaller error; a single value is its own forecast.
     """
     grid = F.array(*[F.struct(F.lit(f).alias("form"), F.lit(a).alias("alpha"), F.lit(b).alias("beta"),
                               F.lit(p).alias("phi"), F.lit(_ETS_PARAMS[f]).alias("k"))
@@ -146,9 +148,9 @@ def ets_scores(series: DataFrame) -> DataFrame:
         trend = b_ * (lvl - acc["l"]) + (F.lit(1.0) - b_) * phi * acc["b"]
         return F.struct(lvl.alias("l"), trend.alias("b"), (acc["sse"] + e * e).alias("sse"))
 
-    fitted = (series.filter(n >= 3).withColumn("g", F.explode(grid))
+    fitted = (series.withColumn("g", F.explode(grid))
               .withColumn("_s", F.aggregate(F.slice(y, 2, n), start, step)))
-    m = (n - 1).cast("double")
+    m = F.greatest(n - 1, F.lit(1)).cast("double")
     k = F.col("g.k").cast("double")
     aicc = (m * F.log(F.greatest(F.col("_s.sse") / m, F.lit(1e-12))) + F.lit(2.0) * k
             + F.when(m - k - 1 > 0, F.lit(2.0) * k * (k + 1) / (m - k - 1)).otherwise(F.lit(float("inf"))))
@@ -158,7 +160,8 @@ def ets_scores(series: DataFrame) -> DataFrame:
     return best.groupBy(*keys).agg(
         F.min_by(F.struct(F.col("_fc").alias("ets"), F.col("g.form").alias("ets_form"),
                           F.col("g.alpha").alias("ets_alpha"), F.col("g.beta").alias("ets_beta"),
-                          F.col("g.phi").alias("ets_phi")), "_aicc").alias("e")) \
+                          F.col("g.phi").alias("ets_phi")),
+                 F.struct("_aicc", "g.k", "_s.sse")).alias("e")) \
         .select(*keys, "e.*")
 
 
@@ -168,53 +171,55 @@ def _ols(X: np.ndarray, y: np.ndarray):
     return beta, resid
 
 
-def _fit_arma(y: np.ndarray, p: int, q: int):
-    """Hannan-Rissanen ARMA(p, q) with intercept: long AR for innovations, then least squares."""
+def needs_difference(y: np.ndarray) -> bool:
+    """Whether a KPSS test at 5% rejects that the series varies around a fixed level."""
+    n, e = len(y), y - y.mean()
+    lags = int(4 * (n / 100) ** 0.25)
+    spread = e @ e + 2 * sum((1 - k / (lags + 1)) * (e[k:] @ e[:-k]) for k in range(1, lags + 1))
+    return bool(spread > 0 and (np.cumsum(e) ** 2).sum() / (n * spread) > 0.463)
+
+
+def _innovations(y: np.ndarray) -> tuple[np.ndarray, int]:
+    """Residuals of a long autoregression and its order, or order 0 for a series too short for one."""
     n = len(y)
-    m = min(max(p + q + 2, int(round(math.log(n) ** 2)) if n > 1 else 1), max(n // 3, 1))
-    if q > 0:
-        if n - m < m + 2:
-            return None
-        Xl = np.column_stack([np.ones(n - m)] + [y[m - i - 1:n - i - 1] for i in range(m)])
-        _, e_long = _ols(Xl, y[m:])
-        e = np.concatenate([np.zeros(m), e_long])
-    else:
-        e = np.zeros(n)
-    start = max(p, q + (m if q > 0 else 0))
-    rows = n - start
-    k = 1 + p + q
-    if rows < k + 2:
-        return None
-    cols = [np.ones(rows)] + [y[start - i - 1:n - i - 1] for i in range(p)] + \
-           [e[start - j - 1:n - j - 1] for j in range(q)]
-    X = np.column_stack(cols)
-    beta, resid = _ols(X, y[start:])
-    sigma2 = float(np.mean(resid ** 2))
-    aicc = rows * math.log(max(sigma2, 1e-12)) + 2 * k + (2 * k * (k + 1) / (rows - k - 1) if rows - k - 1 > 0 else math.inf)
-    x_next = np.concatenate([[1.0], y[::-1][:p], e[::-1][:q]])
-    return aicc, float(x_next @ beta)
+    m = min(max(3, int(round(math.log(n) ** 2))), n // 4)
+    if n - m < 2 * m + 2 or m < 1:
+        return np.zeros(n), 0
+    lags = np.column_stack([np.ones(n - m)] + [y[m - i - 1:n - i - 1] for i in range(m)])
+    return np.concatenate([np.zeros(m), _ols(lags, y[m:])[1]]), m
 
 
 def arima_forecast(y: Sequence[float], max_p: int = 2, max_q: int = 2, max_d: int = 1):
-    """One-step ARIMA forecast, order (p, d, q) chosen by AICc at each d; d by the smaller AICc."""
+    """One-step ARIMA forecast by Hannan-Rissanen least squares.
+
+    A stationarity test decides on differencing; the order (p, q) then has the
+    smallest AICc, with every order fitted to the same rows, so that the choice
+    does not depend on the units.  Short or constant series keep their last value.
+    """
     y = np.asarray(y, dtype=float)
+    d = int(max_d > 0 and len(y) > 4 and needs_difference(y))
+    z = np.diff(y) if d else y
+    n, scale = len(z), float(np.var(z)) if len(z) else 0.0
+    if n < 4 or scale <= 1e-24 * float(np.mean(y ** 2)):
+        return float(y[-1] + (z.mean() if d and n else 0.0)), "naive"
+    e, m = _innovations(z)
+    start = max(max_p, m + max_q) if m else max_p
+    rows = n - start
     best = None
-    for d in range(max_d + 1):
-        z = np.diff(y, n=d) if d else y
-        if len(z) < 4:
-            continue
-        for p in range(max_p + 1):
-            for q in range(max_q + 1):
-                fit = _fit_arma(z, p, q)
-                if fit is None:
-                    continue
-                aicc, nxt = fit
-                fc = nxt + (y[-1] if d == 1 else 0.0)
-                if best is None or aicc < best[0]:
-                    best = (aicc, fc, f"ARIMA({p},{d},{q})")
-    if best is None:
-        return float(y[-1]), "naive"
-    return best[1], best[2]
+    for p in range(max_p + 1):
+        for q in range((max_q if m else 0) + 1):
+            k = 1 + p + q
+            if rows - k - 1 <= 0:
+                continue
+            X = np.column_stack([np.ones(rows)] + [z[start - i - 1:n - i - 1] for i in range(p)]
+                                + [e[start - j - 1:n - j - 1] for j in range(q)])
+            beta, resid = _ols(X, z[start:])
+            fit = max(float(np.mean(resid ** 2)) / scale, 1e-12)
+            aicc = rows * math.log(fit) + 2 * k + 2 * k * (k + 1) / (rows - k - 1)
+            if best is None or aicc < best[0]:
+                x_next = np.concatenate([[1.0], z[::-1][:p], e[::-1][:q]])
+                best = (aicc, float(x_next @ beta) + (y[-1] if d else 0.0), f"ARIMA({p},{d},{q})")
+    return (float(y[-1]), "naive") if best is None else (float(best[1]), best[2])
 
 
 def gph_d(y: np.ndarray) -> float:

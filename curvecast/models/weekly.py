@@ -53,7 +53,7 @@ def standardized(design: DataFrame) -> DataFrame:
 
 
 def fit_huber_per_position(std: DataFrame, epsilon: float = 1.35, alpha: float = 1e-4,
-                           max_iter: int = 200) -> tuple[DataFrame, DataFrame]:
+                           max_iter: int = 5000) -> tuple[DataFrame, DataFrame]:
     """(coefficient table, predictions in long form) of one pooled Huber regression per position.
 
     Only 'train' rows enter the fits.  The L2 penalty alpha applies to the

@@ -8,7 +8,6 @@ persist are written under the session's shared work folder.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,22 +42,17 @@ class SourceTables:
         self.spark = spark
         self.tables_dir = tables_dir
 
-    def _fingerprint(self, name: str) -> str | None:
-        path = table_path(self.tables_dir, name)
-        if "://" in path and not path.startswith("file:"):
-            return None
-        local = path.replace("file:", "")
-        if not os.path.exists(local):
-            return None
-        st = os.stat(local)
-        return f"{os.path.abspath(local)}:{st.st_mtime_ns}:{st.st_size}"
+    def _fingerprint(self, name: str) -> str:
+        """Path, length and time of every file of a table, nested ones too, as one checksum; works on any storage."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(table_path(self.tables_dir, name)).select("path", "length", "modificationTime"))
+        n, total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        return f"{name}:{n}:{total}"
 
     def _reuse_key(self, name: str, sources: tuple[str, ...]) -> tuple[str, str, str] | None:
         if self.spark.conf.get(REUSE_CONF, "true").lower() != "true":
             return None
         prints = [self._fingerprint(s) for s in sources]
-        if any(p is None for p in prints):
-            return None
         return (self.spark.sparkContext.applicationId, "|".join(prints), name)
 
     def written(self, name: str, sources: tuple[str, ...]) -> DataFrame | None:
@@ -139,7 +133,3 @@ class SourceTables:
         path = self.write(df, name)
         self.remember(name, path, sources)
         return self.spark.read.parquet(path)
-
-
-def with_columns_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

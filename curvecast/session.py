@@ -1,14 +1,11 @@
 """Spark session helpers shared by every job.
 
 Jobs never pick their own storage for intermediate tables: they use the shared
-folder named by ``spark.checkpoint.dir`` (the cluster sets it).  Only when it is
-unset, as on a laptop or in tests, a fresh local folder is created for the run.
+folder named by ``spark.checkpoint.dir``, which must be set.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,21 +40,17 @@ def build_session(master: str | None = None, app_name: str = "curvecast",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    ensure_work_dir(spark)
     return spark
 
 
 def ensure_work_dir(spark: SparkSession) -> str:
-    """Return the shared work folder, setting a local one only when none is configured."""
+    """The shared work folder that spark.checkpoint.dir names; raises if the session has none."""
     current = spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="curvecast-work-")
-    spark.conf.set(WORK_DIR_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not current:
+        raise RuntimeError(f"set {WORK_DIR_CONF} to a folder that all executors share before starting the session")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return current.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -65,11 +58,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     base = ensure_work_dir(spark)
     # The checkpoint dir may be a URI (hdfs://, s3a://); join with '/'.
     return "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex])
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file:", ""))

@@ -83,9 +83,8 @@ def latest_per_day(parsed: DataFrame, keep_calendar: bool = False) -> DataFrame:
         F.col("exported_at"), F.col("total"), F.col("bookings"),
         *[F.col(c) for c in _PAYLOAD if c not in ("exported_at", "total", "bookings")],
     )
-    payload = F.struct(*[F.col(c) for c in _PAYLOAD])
     agg = (parsed.groupBy(*DAILY_KEYS)
-           .agg(F.max_by(payload, order).alias("w"), F.count(F.lit(1)).alias("n_versions")))
+           .agg(F.max(order).alias("w"), F.count(F.lit(1)).alias("n_versions")))
     cols = [F.col(k) for k in DAILY_KEYS]
     for c in _PAYLOAD:
         if c in CALENDAR_COLUMNS and not keep_calendar:

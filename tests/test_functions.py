@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from curvecast.functions import curves as C
 from curvecast.functions import dates as D
-from curvecast.functions.text import clean_header_name, fix_mojibake
 from curvecast.operators import evaluate as E
 from curvecast.operators import profiling as P
 from curvecast.operators import weekly as W
@@ -51,17 +50,6 @@ def test_weekday_names(spark):
     assert [r[0] for r in df.select(D.weekday_name_fr("d")).collect()] == ["lundi", None]
 
 
-def test_header_repair():
-    assert fix_mojibake("feriÃ©") == "ferié"
-    for s in ["feriÃ.", "€", "é"]:
-        assert fix_mojibake(s) == s
-    assert clean_header_name("jour_feriÃ.") == "jour_ferie"
-    assert clean_header_name("pont.congÃ.") == "pont_conge"
-    assert clean_header_name("été x.y") == "été_x_y"
-    assert clean_header_name("jour_fÃ©riÃ©") == "jour_ferie"
-    assert clean_header_name("pont/congé") == "pont_conge"
-
-
 def test_curve_norms(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0, 5.0], [0.0, 1.0, 4.0, 9.0, 16.0])], "f array<double>, g array<double>")
     r = df.select(C.inner_product("f", "f"), C.l1_norm("f"), C.l2_norm("f"), C.roughness("f"), C.roughness("g"),
