@@ -115,13 +115,12 @@ def evidence(tagged: list[np.ndarray]) -> np.ndarray:
 
 
 def telling_words(texts: list[set[str]], toxic: np.ndarray, least: int = 3, least_share: float = 0.01, purity: float = 0.8) -> set[str]:
-    """Words in at least so many toxic documents, and that share of them, and for documents of each kind mostly in those."""
+    """Words in at least so many toxic documents, and that share of them, and in hardly any other documents."""
     seen = [Counter(), Counter()]
     for words, label in zip(texts, toxic):
         seen[int(label)].update(words)
-    ratio = max(toxic.sum(), 1) / max((1 - toxic).sum(), 1)
     enough = max(least, least_share * toxic.sum())
-    return {w for w, n in seen[1].items() if n >= enough and n >= purity * (n + (seen[0][w] + 0.5) * ratio)}
+    return {w for w, n in seen[1].items() if n >= enough and n >= purity * (n + seen[0][w] + 0.5)}
 
 
 def train_toxicity(texts: list[str], labels: np.ndarray, weight: np.ndarray | None = None, rounds: int = 30, ridge: float = 1e-3) -> ToxicityModel:
