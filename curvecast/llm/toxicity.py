@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -114,7 +115,7 @@ def evidence(tagged: list[np.ndarray]) -> np.ndarray:
     return np.log(np.array([(p * p).sum() for p in tagged]) + 0.05)
 
 
-def telling_words(texts: list[set[str]], toxic: np.ndarray, least: int = 3, least_share: float = 0.01, purity: float = 0.8) -> set[str]:
+def telling_words(texts: Iterable[set[str]], toxic: np.ndarray, least: int = 3, least_share: float = 0.01, purity: float = 0.8) -> set[str]:
     """Words in at least so many toxic documents, and that share of them, and in hardly any other documents."""
     seen = [Counter(), Counter()]
     for words, label in zip(texts, toxic):
@@ -130,13 +131,14 @@ def train_toxicity(texts: list[str], labels: np.ndarray, weight: np.ndarray | No
     Without toxic documents or telling words every text gets a low score.
     """
     words = [WORD.findall(t.lower()) for t in texts]
-    toxic = telling_words([set(w) for w in words], labels)
+    toxic = telling_words(map(set, words), labels)
     if not toxic:
         return ToxicityModel(scale=np.array([0.0, -3.0]))
     # Only words seen as toxic tokens get a weight; the bias holds for all others.
     names = {w: i for i, w in enumerate(sorted(toxic))}
     rows = [np.array([names.get(w, len(names)) for w in doc], np.int64) for doc in words]
     truth = [np.array([label and w in toxic for w in doc], float) for doc, label in zip(words, labels)]
+    del words  # the sample's words take far more memory than their numbers
     flat, target = np.concatenate(rows), np.concatenate(truth)
     n = len(names)
     weights, bias, moves = np.append(np.full(n, 9.0), 0.0), -6.0, np.zeros((2, 2))
@@ -157,7 +159,8 @@ def train_toxicity(texts: list[str], labels: np.ndarray, weight: np.ndarray | No
         move = gradient / np.sqrt(history)
         weights, bias, moves = weights + move[:n + 1], bias + move[n + 1], moves + 0.3 * move[n + 2:].reshape(2, 2)
     model = ToxicityModel({f: float(weights[i]) for f, i in names.items()}, float(bias), moves)
-    model.scale = fit_logistic(evidence(model.tag(texts)), labels.astype(float), weight)
+    values = [evidence(model.tag(texts[i:i + 256])) for i in range(0, len(texts), 256)]
+    model.scale = fit_logistic(np.concatenate(values), labels.astype(float), weight)
     return model
 
 
