@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from curvecast.llm.calibration import fit_logistic, sigmoid
 
 WORD = re.compile(r"\w+")
+ENOUGH = 8.0  # toxic words beyond which a score rises no further
 
 
 class Emissions(dict):
@@ -108,11 +109,11 @@ class ToxicityModel:
 
 
 def evidence(tagged: list[np.ndarray]) -> np.ndarray:
-    """Log of the number of toxic words, each weighed by the square of its probability.
+    """Number of toxic words up to ENOUGH, each weighed by the square of its probability.
 
     The square keeps the many clearly harmless words of a long text from adding up.
     """
-    return np.log(np.array([(p * p).sum() for p in tagged]) + 0.05)
+    return np.minimum([(p * p).sum() for p in tagged], ENOUGH).astype(float)
 
 
 def telling_words(texts: Iterable[set[str]], toxic: np.ndarray, least: int = 3, least_share: float = 0.01, purity: float = 0.8) -> set[str]:
