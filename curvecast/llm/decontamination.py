@@ -26,7 +26,7 @@ OVERLAPS = "array<struct<item_id: {}, start_word: int, words: int, same_words: i
 
 
 def plain(word: str) -> str:
-    return "".join(filter(str.isalnum, word)).lower()
+    return (word if word.isalnum() else "".join(filter(str.isalnum, word))).lower()
 
 
 class WordNumbers(dict):
@@ -46,19 +46,21 @@ class WordNumbers(dict):
         return number
 
 
-def window_hashes(numbers: np.ndarray, mask: str) -> np.ndarray:
-    """Hash of the fixed words of every window; 0 where one of them is unknown."""
+def window_hashes(numbers: np.ndarray, known: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the windows whose fixed words are all known, and the hashes of those words."""
     n = len(numbers) - len(mask) + 1
     if n <= 0:
-        return np.zeros(0, np.uint64)
-    hashed, known = np.full(n, len(mask), np.uint64), np.ones(n, bool)
-    for i, bit in enumerate(mask):
-        if bit == "1":
-            part = numbers[i:i + n]
-            hashed = (hashed ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            hashed ^= hashed >> np.uint64(29)
-            known &= part > 0
-    return np.where(known, hashed, np.uint64(0))
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    fixed = [i for i, bit in enumerate(mask) if bit == "1"]
+    whole = known[fixed[0]:fixed[0] + n].copy()
+    for i in fixed[1:]:
+        whole &= known[i:i + n]
+    at = np.flatnonzero(whole)
+    hashed = np.full(len(at), len(mask), np.uint64)
+    for i in fixed:
+        hashed = (hashed ^ numbers[at + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        hashed ^= hashed >> np.uint64(29)
+    return at, hashed
 
 
 @dataclass
@@ -71,6 +73,8 @@ class SeedIndex:
     masks: list[str]
     hashes: np.ndarray
     owners: np.ndarray  # item and place of each window
+    bits: np.uint64  # how far a hash is shifted to give its place in leads
+    leads: np.ndarray  # whether any hash starts with these bits, which rules out most windows at once
 
     @classmethod
     def build(cls, rows: list, masks: tuple[str, ...]) -> SeedIndex:
@@ -84,31 +88,42 @@ class SeedIndex:
         for i, (_, numbers) in enumerate(kept):
             for mask in masks:
                 if len(mask) >= shortest or len(mask) == len(numbers):
-                    found = window_hashes(numbers, mask)
+                    at, found = window_hashes(numbers, numbers > 0, mask)
                     hashes.append(found)
-                    owners.append(np.stack([np.full(len(found), i), np.arange(len(found))], 1))
+                    owners.append(np.stack([np.full(len(found), i), at], 1))
         hashed = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(hashed, kind="stable")
+        bits = np.uint64(64 - max(16, (8 * len(hashed)).bit_length()))
+        leads = np.zeros(1 << (64 - int(bits)), bool)
+        leads[hashed >> bits] = True
         return cls([k for k, _ in kept], [t for _, t in kept], vocabulary, masks, hashed[order],
-                   np.concatenate(owners)[order] if owners else np.zeros((0, 2), np.int64))
-
-    def overlaps(self, words: np.ndarray, min_words: int, min_same: float) -> list[tuple]:
-        """The best stretch shared with each item: (item_id, start_word, words, same_words)."""
-        lines = set()
+                   np.concatenate(owners)[order] if owners else np.zeros((0, 2), np.int64), bits, leads)
+
+    def overlaps(self, texts: list[np.ndarray], min_words: int, min_same: float) -> list[list[tuple]]:
+        """For each text, the best stretch shared with each item: (item_id, start_word, words, same_words)."""
+        # The texts stand in one row, with unknown words between them that no window spans.
+        gap = np.zeros(max(map(len, self.masks)), np.int64)
+        starts = np.cumsum([0, *(len(t) + len(gap) for t in texts)])
+        row = np.concatenate([part for t in texts for part in (t, gap)] or [gap])
+        lines, known = set(), row > 0
         for mask in self.masks:
-            hashed = window_hashes(words, mask)
+            at, hashed = window_hashes(row, known, mask)
+            maybe = self.leads[hashed >> self.bits]
+            at, hashed = at[maybe], hashed[maybe]
             left, right = (np.searchsorted(self.hashes, hashed, side) for side in ("left", "right"))
-            for at in np.flatnonzero((right > left) & (hashed > 0)):
-                lines.update((int(item), int(at) - int(place)) for item, place in self.owners[left[at]:right[at]])
-        best: dict[int, tuple] = {}
-        for item, shift in sorted(lines):
-            numbers = self.items[item]
+            text = np.searchsorted(starts, at, "right") - 1
+            for i in np.flatnonzero(right > left):
+                first = int(at[i] - starts[text[i]])
+                lines.update((int(text[i]), int(item), first - int(place)) for item, place in self.owners[left[i]:right[i]])
+        best: list[dict[int, tuple]] = [{} for _ in texts]
+        for text, item, shift in sorted(lines):
+            words, numbers, found = texts[text], self.items[item], best[text]
             a, b = max(0, -shift), min(len(numbers), len(words) - shift)
             same = words[shift + a:shift + b] == numbers[a:b]
-            found = closest_stretch(same, min_same)
-            if found and found[1] - found[0] >= min(min_words, len(numbers)) and (item not in best or found[2] > best[item][3]):
-                best[item] = (self.item_ids[item], shift + a + found[0], found[1] - found[0], found[2])
-        return list(best.values())
+            stretch = closest_stretch(same, min_same)
+            if stretch and stretch[1] - stretch[0] >= min(min_words, len(numbers)) and (item not in found or stretch[2] > found[item][3]):
+                found[item] = (self.item_ids[item], shift + a + stretch[0], stretch[1] - stretch[0], stretch[2])
+        return [list(found.values()) for found in best]
 
 
 def closest_stretch(same: np.ndarray, min_same: float) -> tuple[int, int, int] | None:
@@ -147,11 +162,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             if not hasattr(index, "numbers"):
                 index.numbers = WordNumbers(index.vocabulary)
             number, out = index.numbers.__getitem__, []
-            for value in texts:
-                raw = value.split() if value else []
-                words = np.fromiter(map(number, raw), np.int64, len(raw))
-                out.append([dict(zip(("item_id", "start_word", "words", "same_words"), o))
-                            for o in index.overlaps(words[words >= 0], min_words, min_same)])
+            for i in range(0, len(texts), 128):
+                rows = []
+                for value in texts[i:i + 128]:
+                    raw = value.split() if value else []
+                    words = np.fromiter(map(number, raw), np.int64, len(raw))
+                    rows.append(words[words >= 0])
+                out += [[dict(zip(("item_id", "start_word", "words", "same_words"), o)) for o in found]
+                        for found in index.overlaps(rows, min_words, min_same)]
             return pd.Series(out, dtype=object)
 
         found.append(scan(F.col(text)))
