@@ -10,7 +10,7 @@ from functools import lru_cache
 # A space with white space beside it may belong to a longer token, so such texts are cut only where it cannot.
 BESIDE_SPACE = re.compile(r"\s |  | \s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
+LONE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 
 # Letters that no normalisation recombines, with at most one mark after them: the tokenizer splits these the same way.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
@@ -23,22 +23,6 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b if b in own else next(spare)) for b in range(256)}
 
 
-class PartIds(dict):
-    """Ids of one run of letters (or a mark) straight from the merge table, remembered up to a limit."""
-
-    def __init__(self, model, limit: int = 300_000):
-        super().__init__()
-        self.model, self.limit, self.letters = model, limit, byte_letters()
-
-    def __missing__(self, part: str) -> bytes:
-        spelled = part.encode().decode("latin-1").translate(self.letters)
-        ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-        if len(self) >= self.limit:
-            self.clear()
-        self[part] = ids
-        return ids
-
-
 class WordIds(dict):
     """Maps a word to its ids as little-endian unsigned 32-bit bytes, asking the tokenizer on first sight.
 
@@ -46,24 +30,33 @@ class WordIds(dict):
     longest characters are remembered; longer ones are encoded each time.
     """
 
-    def __init__(self, tokenizer, lead: str, parts: PartIds, lower: bool, limit: int = 300_000, longest: int = 48):
+    def __init__(self, tokenizer, lead: str, lower: bool, limit: int = 1_000_000, longest: int = 48):
         super().__init__()
-        self.tokenizer, self.lead, self.parts, self.lower = tokenizer, lead, parts, lower
-        self.limit, self.longest = limit, longest
+        self.tokenizer, self.model, self.lead, self.lower = tokenizer, tokenizer.model, lead, lower
+        self.limit, self.longest, self.letters = limit, longest, byte_letters()
+        self.marks = {mark: self.merged(mark) for mark in ".,"} | {"": b""}
+
+    def merged(self, part: str) -> bytes:
+        """Ids of one run of letters, or a mark, straight from the merge table."""
+        spelled = part.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) <= self.longest and (plain := PLAIN_WORD.fullmatch(word)):
+        if len(word) > self.longest:
+            return self.whole(word)
+        if plain := PLAIN_WORD.fullmatch(word):
             letters, mark = plain.groups()
-            ids = self.parts[self.lead + (letters.lower() if self.lower else letters)]
-            ids += self.parts[mark] if mark else b""
+            ids = self[letters] + self.marks[mark] if mark else self.merged(self.lead + (letters.lower() if self.lower else letters))
         else:
-            ids = array("I", self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
-        if len(word) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = ids
+            ids = self.whole(word)
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = ids
         return ids
 
+    def whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
+
 
 class TextEncoder:
     """Ids of a text exactly as the tokenizer gives them for the whole text.
@@ -78,16 +71,22 @@ class TextEncoder:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.keeps_space = len(tokenizer.encode("a b", add_special_tokens=False).ids) != len(
-            tokenizer.encode("a  b", add_special_tokens=False).ids)
-        lower = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
-        parts = PartIds(tokenizer.model)
-        self.first = WordIds(tokenizer, "", parts, lower)
-        self.later = WordIds(tokenizer, " ", parts, lower) if self.keeps_space else self.first
+        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.keeps_space = len(ids("a b")) != len(ids("a  b"))
+        self.first = WordIds(tokenizer, "", ids("A") == ids("a"))
+        self.later = WordIds(tokenizer, " ", self.first.lower) if self.keeps_space else self.first
+        # A line break between two words stands alone, so the lines of a text can be encoded one by one.
+        self.line_break = array("I", ids("\n")).tobytes()
+        self.by_line = all(ids(f"{a}\n{b}") == ids(a) + ids("\n") + ids(b) for a in ("a", "a.", "1") for b in ("a", ".", "1"))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if self.by_line and "\n" in text:
+            return self.line_break.join(map(self.encode_line, LONE_BREAK.split(text)))
+        return self.encode_line(text)
+
+    def encode_line(self, text: str) -> bytes:
         words = LONE_SPACE.split(text) if self.keeps_space and BESIDE_SPACE.search(text) else text.split(" ")
         return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
 
