@@ -12,8 +12,8 @@ BESIDE_SPACE = re.compile(r"\s |  | \s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 LONE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 
-# Letters that no normalisation recombines, with at most one mark after them: the tokenizer splits these the same way.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Letters that no normalisation recombines, then any marks but apostrophes: the tokenizer splits these the same way.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def byte_letters() -> dict[int, str]:
@@ -32,21 +32,25 @@ class WordIds(dict):
 
     def __init__(self, tokenizer, lead: str, lower: bool, limit: int = 1_000_000, longest: int = 48):
         super().__init__()
-        self.tokenizer, self.model, self.lead, self.lower = tokenizer, tokenizer.model, lead, lower
+        self.tokenizer, self.merge, self.lead, self.lower = tokenizer, tokenizer.model.tokenize, lead, lower
         self.limit, self.longest, self.letters = limit, longest, byte_letters()
-        self.marks = {mark: self.merged(mark) for mark in ".,"} | {"": b""}
+        self.spelled_lead = lead.translate(self.letters)
+        self.marks = lru_cache(10_000)(self.merged)
 
-    def merged(self, part: str) -> bytes:
-        """Ids of one run of letters, or a mark, straight from the merge table."""
-        spelled = part.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+    def merged(self, part: str, lead: str = "") -> bytes:
+        """Ids of one run of letters, or of marks, straight from the merge table."""
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.merge(lead + part)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > self.longest:
             return self.whole(word)
-        if plain := PLAIN_WORD.fullmatch(word):
-            letters, mark = plain.groups()
-            ids = self[letters] + self.marks[mark] if mark else self.merged(self.lead + (letters.lower() if self.lower else letters))
+        if word.isascii() and word.isalpha():
+            ids = self.merged(word.lower() if self.lower else word, self.spelled_lead)
+        elif plain := PLAIN_WORD.fullmatch(word):
+            letters, marks = plain.groups()
+            ids = self[letters] + self.marks(marks) if marks else self.merged(letters.lower() if self.lower else letters, self.spelled_lead)
         else:
             ids = self.whole(word)
         if len(self) >= self.limit:
