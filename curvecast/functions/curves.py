@@ -110,22 +110,3 @@ def transpose(matrix: Column | str, rows: int, cols: int) -> Column:
     """rows x cols nested array to cols x rows."""
     m = _col(matrix)
     return F.array(*[F.array(*[m.getItem(r).getItem(c) for r in range(rows)]) for c in range(cols)])
-
-
-def balanced_sum(terms: Sequence[Column]) -> Column:
-    """Sum of many column terms as a balanced tree of additions.
-
-    A left-deep chain of hundreds of additions (a 20 x 20 quadratic form)
-    nests as deep as it is long, which can overflow the stack of the
-    expression converter and the code generator; pairing terms keeps the
-    depth logarithmic.
-    """
-    level = list(terms)
-    if not level:
-        return F.lit(0.0)
-    while len(level) > 1:
-        paired = [level[i] + level[i + 1] for i in range(0, len(level) - 1, 2)]
-        if len(level) % 2:
-            paired.append(level[-1])
-        level = paired
-    return level[0]

@@ -32,41 +32,48 @@ def test_recurrent_gradient_matches_finite_differences():
     assert np.allclose(SQ._flat(g), num, rtol=1e-4, atol=1e-5)
 
 
-def _series(spark, n=60, corrupt=0.0, seed=3):
+def _series(seed, weeks=60, corrupt=0.0):
+    """Weekly rows of one made-up series; corrupt is the share of weeks that get 5000 extra people on every day."""
     rng = np.random.default_rng(seed)
     rows = []
     start = dt.date(2022, 1, 3)
-    prev = rng.uniform(100, 200, 5)
-    for i in range(n):
-        temp = rng.uniform(0, 20, 5)
-        book = rng.uniform(20, 80, 5)
-        total = 0.5 * prev + 2.0 * book + 1.0 * temp + rng.normal(0, 1, 5)
-        observed = total + 5000.0 if rng.random() < corrupt else total
-        rows.append((1, 1, start + dt.timedelta(7 * i), observed.tolist(), temp.tolist(), [0.0] * 5, book.tolist()))
+    prev = 150.0
+    for i in range(weeks):
+        temp, book = rng.uniform(0, 20), rng.uniform(20, 80)
+        total = 0.5 * prev + 2.0 * book + 1.0 * temp
+        shape = np.array([1.0, 1.1, 1.2, 1.1, 0.8])
+        observed = total * shape + rng.normal(0, 1, 5) + (5000.0 if rng.random() < corrupt else 0.0)
+        rows.append((1, seed, start + dt.timedelta(7 * i), observed.tolist(), (temp * shape).tolist(), [0.0] * 5, (book * shape).tolist()))
         prev = total
-    return spark.createDataFrame(rows, "site_id long, zone_id long, week_start date, total_curve array<double>, "
-                                       "temp_curve array<double>, rain_curve array<double>, "
-                                       "bookings_curve array<double>")
-
-
-def _fit_error(spark, estimator, corrupt):
-    """Median absolute in-sample residual: small when the fit follows the uncorrupted weeks."""
-    curves = _series(spark, corrupt=corrupt)
-    samples = RB.regression_samples(curves, ["site_id", "zone_id"]).persist()
-    if estimator == "ls":
-        coefs = RB.least_squares(samples, ["site_id", "zone_id"]).select("site_id", "zone_id", "B")
-    else:
-        coefs = RB.fit(samples, ["site_id", "zone_id"], estimator)
-    pred = RB.predict(samples, coefs, ["site_id", "zone_id"])
-    return pred.select(F.median(F.abs(F.col("prediction") - F.col("actual")))).first()[0]
-
-
-@pytest.mark.parametrize("estimator", ["s", "mcd"])
-def test_robust_fit_beats_least_squares_under_contamination(spark, estimator):
-    # Made-up series: 15% of weeks get 5000 extra people on every day.
-    robust = _fit_error(spark, estimator, corrupt=0.15)
-    ls = _fit_error(spark, "ls", corrupt=0.15)
-    assert robust < ls / 3
+    return rows
+
+
+CURVES = ("site_id long, zone_id long, week_start date, total_curve array<double>, temp_curve array<double>, "
+          "rain_curve array<double>, bookings_curve array<double>")
+
+
+def test_robust_fits_ignore_contaminated_weeks(spark):
+    keys = ["site_id", "zone_id"]
+    curves = spark.createDataFrame([r for seed in range(10) for r in _series(seed, corrupt=0.08)], CURVES)
+    fitted = RB.fit_predict(RB.regression_samples(curves, keys), keys, ["ls", *RB.ESTIMATORS])
+    error = {(r.zone_id, r.method): r.error for r in fitted.groupBy("zone_id", "method").agg(
+        F.median(F.abs(F.col("prediction") - F.col("actual"))).alias("error")).collect()}
+    assert len(error) == 50
+    for seed in range(10):
+        for method in RB.ESTIMATORS:
+            assert error[seed, method] < min(3.0, error[seed, "ls"] / 3), (seed, method, error[seed, method])
+
+
+def test_robust_fits_of_short_and_odd_series(spark):
+    keys = ["site_id", "zone_id"]
+    rows = [r for seed, weeks in ((1, 1), (2, 2), (3, 9), (4, 12), (5, 20)) for r in _series(seed, weeks)]
+    rows += [(*r[:3], [7.0] * 5, [None] * 5, r[5], [0.0] * 5) for r in _series(6, 40)]  # constant totals, unknown temperatures
+    fitted = RB.fit_predict(RB.regression_samples(spark.createDataFrame(rows, CURVES), keys), keys)
+    found = {r.zone_id: r for r in fitted.groupBy("zone_id").agg(
+        F.count("*").alias("n"), F.max(F.abs(F.col("prediction") - F.col("actual"))).alias("error")).collect()}
+    assert {k: r.n for k, r in found.items()} == {k: (w - 1) * 20 for k, w in ((2, 2), (3, 9), (4, 12), (5, 20), (6, 40))}
+    assert all(np.isfinite(r.error) for r in found.values())
+    assert found[2].error < 1e-6 and found[6].error < 1e-6
 
 
 def test_pca_matches_numpy(spark):
