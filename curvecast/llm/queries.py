@@ -90,9 +90,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity score and offending places, as learned from the labels of the other two thirds."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", in_fold(F.col("doc_id"), 3, 1).alias("held_out"))
-    labels = read(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
-    known = docs.where("not held_out").join(labels, "doc_id").select("text", "label")
-    model = toxicity.train_toxicity(*toxicity.labelled_sample(known, TOXIC_SAMPLE))
+    labels = read(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~in_fold(F.col("doc_id"), 3, 1))
+    known = labels.select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.train_toxicity(*toxicity.labelled_sample(docs, known, TOXIC_SAMPLE))
     found = docs.select("doc_id", "held_out", toxicity.toxic_words(docs, model).alias("found"))
     return scored(found.select("doc_id", "held_out", "found.score", "found.spans"))
 

@@ -165,16 +165,20 @@ def train_toxicity(texts: list[str], labels: np.ndarray, weight: np.ndarray | No
     return model
 
 
-def labelled_sample(docs: DataFrame, most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """At most this many documents of each label (text, label), by hash of the text, with weights that make the labels equal."""
-    texts, labels, weight = [], [], []
-    for label in (0, 1):
-        own = docs.where((F.col("label") == label) & F.col("text").isNotNull()).select("text")
-        part = [r.text for r in own.orderBy(F.xxhash64("text")).limit(most).collect()]
-        texts += part
-        labels += [label] * len(part)
-        weight += [most / max(len(part), 1)] * len(part)
-    return texts, np.array(labels), np.array(weight)
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Texts of at most this many documents of each label, by hash of the key, with weights that make the labels equal.
+
+    labels holds doc_id and label.  Keys are drawn from it alone, so only the drawn documents' texts move.  Of rows with
+    the same key, one text counts, and the higher label.
+    """
+    known = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
+    drawn = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)]
+    keys = F.broadcast(drawn[0].unionByName(drawn[1]))  # at most twice most keys
+    rows = docs.select("doc_id", "text").where("text is not null").join(keys, "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.max("label").alias("label")).orderBy("doc_id").collect()
+    found = np.array([r.label for r in rows], np.int64)
+    weight = most / np.maximum(np.bincount(found, minlength=2), 1)
+    return [r.text for r in rows], found, weight[found]
 
 
 def toxic_words(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
