@@ -1,12 +1,14 @@
-"""Find personal data, and the terms around it that give it away.
+"""Find personal data, and the terms in the same documents that give it away.
 
 Mail addresses, IP addresses, card and phone numbers are found by their form.
-Each distinct value is a protected entity.  A term near an entity discloses it
-as far as meeting the term points to the entity: with n(t) documents holding
-the term, n(e) the entity and n(t, e) both side by side, among N documents,
-log(N n(t, e) / (n(t) n(e))) / log(N / n(e)) is the share of the entity's
-information that the term carries (1: the term occurs with no other).  Terms
-above a threshold are spans too; redaction generalises or removes them.
+Each distinct value is a protected entity.  A term discloses an entity as far as
+meeting the term points to the entity: with p(e) the share of documents holding
+the entity and p(e | t) its share among those holding the term, the term carries
+log(p(e | t) / p(e)) / log(1 / p(e)) of the entity's information (1: the term
+occurs with no other).  p(e | t) is smoothed towards p(e), so that entities and
+terms that occur once count as well, as far as the corpus is large enough for
+their meeting to say something.  Terms above a threshold are spans wherever they
+occur, also in documents without the entity; redaction generalises or removes them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 TERM = r"[\p{L}\p{N}]{4,}+"
+FREE_TERM = rf"(?<![\p{{L}}\p{{N}}\x00]){TERM}(?!\x00)"  # where zero characters stand for spans: terms that none cuts
+SLOTS = 1 << 23  # bits of the filter that spares most words the search for disclosing terms
 
 
 def digits(match: Column) -> Column:
@@ -49,58 +53,67 @@ def base_spans(text: Column) -> Column:
         matches(text, "phone", 3, PHONE, lambda m, _: F.length(digits(m)).between(10, 15))))
 
 
-def nearby_terms(text: Column, spans: Column, reach: int) -> Column:
-    """(entity, term, start, end, around) for the whole words within reach characters of each span and outside all spans.
+def terms_outside(text: Column, spans: Column) -> Column:
+    """The distinct terms of a text, in lower case, that no span touches."""
+    free = blank_out(text, spans, lambda _: F.lit("\0"))
+    return F.array_distinct(F.transform(F.regexp_extract_all(free, F.lit(FREE_TERM), F.lit(0)), F.lower))
 
-    around is a hash of the span's surroundings, by which copied passages are told.
-    """
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - reach, F.lit(0))
-        passage = F.xxhash64(F.substring(text, first + 1, span["end"] - first + reach))
-
-        def side(at: Column, size: Column) -> Column:
-            return F.transform(matches(F.substring(text, at + 1, size), "term", 4, TERM), lambda t: F.struct(
-                span["value"].alias("entity"), F.lower(t["value"]).alias("term"), (t["start"] + at).alias("start"),
-                (t["end"] + at).alias("end"), passage.alias("around")))
-
-        return F.concat(side(first, span["start"] - first), side(span["end"], F.lit(reach)))
 
-    def whole(t: Column) -> Column:
-        cut = F.substring(text, t["start"], 1).rlike(TERM[:-5]) & (t["start"] > 0) | F.substring(text, t["end"] + 1, 1).rlike(TERM[:-5])
-        return ~cut & ~F.exists(spans, lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+def any_of(terms: Column) -> Column:
+    """A pattern for whole words that are one of the terms in any case; a dotted capital I is two characters in lower case."""
+    words = F.replace(F.array_join(terms, "|"), F.lit("i\u0307"), F.lit("\u0130"))
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?iu:"), words, F.lit(r")(?![\p{L}\p{N}])"))
 
-    return F.filter(F.flatten(F.transform(spans, around)), whole)
 
+def disclosing_terms(rows: DataFrame, words: DataFrame, disclosure: float, smoothing: float) -> DataFrame:
+    """The terms that carry the given share of any entity's information.
 
-def find_personal_data(docs: DataFrame, reach: int = 60, disclosure: float = 0.8, support: int = 3) -> DataFrame:
+    rows has row_key, base and terms; words has a row for each of the terms.  Entities found in the same rows meet every term equally often
+    and count as one, so a long list of them costs no more than its first.
+    """
+    total = rows.count()
+    holders = rows.where(F.size("base") > 0).select("row_key", F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("entity"))
+    entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity"), F.sum(F.col("row_key").cast("decimal(20,0)")).alias("places"))
+    alike = holders.join(entities.where(F.col("n_entity") < total), "entity").select("row_key", "n_entity", "places").distinct()
+    pairs = rows.where(F.size("base") > 0).select("row_key", "terms").join(alike, "row_key").select(
+        "n_entity", "places", F.explode("terms").alias("term")).groupBy("n_entity", "places", "term").agg(F.count("*").alias("n_both"))
+    usual = F.col("n_entity") / total
+    given = (F.col("n_both") + smoothing * usual) / (F.col("n_term") + smoothing)
+    counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
+    return pairs.join(counts, "term").where(F.log(given / usual) >= -disclosure * F.log(usual)).select("term").distinct()
+
+
+def perhaps_in(terms: DataFrame) -> Column:
+    """Whether the column term may be among terms: true for all of them and for few others."""
+    slot = F.pmod(F.xxhash64("term"), F.lit(SLOTS))
+    bits = terms.select(F.floor(slot / 64).alias("id"), F.expr("shiftleft(1L, cast(pmod(xxhash64(term), 64) as int))").alias("bit")).groupBy("id").agg(F.bit_or("bit").alias("bits"))
+    every = terms.sparkSession.range(SLOTS // 64).join(bits, "id", "left").agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("all"))
+    return F.getbit(F.get(every.select(F.col("all.bits")).scalar(), F.floor(slot / 64).cast("int")), F.pmod(slot, F.lit(64)).cast("int")) == 1
+
+
+def find_personal_data(docs: DataFrame, disclosure: float = 0.8, smoothing: float = 2.0) -> DataFrame:
     """Every row of docs but its text, with base (spans by form) and all (with the disclosing terms).
 
-    A term is disclosing near an entity if it carries at least the given share
-    of the entity's information and both stand together in support different
-    passages.  All counts cover all documents.  A null text counts as empty.  Repeated rows
-    count as often as they occur.
+    A term is disclosing if it carries at least the given share of an entity's
+    information, estimated as if smoothing more documents held the term and met
+    the entity as often as any document does.  All counts cover all documents
+    whole.  A null text counts as empty.  Repeated rows count as often as they
+    occur.
     """
-    text = F.coalesce("text", F.lit(""))
     keep = [c for c in docs.columns if c != "text"]
-    with_spans = docs.select(*keep, text.alias("text"), base_spans(text).alias("base"))
-    near = F.when(F.size("base") > 0, nearby_terms(F.col("text"), F.col("base"), reach))
-    rows = saved(with_spans.select(*keep, F.xxhash64(F.to_json(F.struct(*keep)), "text").alias("row_key"), "base", near.alias("near")), "personal_spans")
-
-    total = rows.count()
-    entities = rows.select(F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = rows.select(F.explode(F.array_distinct(F.transform("near", lambda t: F.struct(t["entity"], t["term"], t["around"])))).alias("p")).groupBy(
-        F.col("p.entity").alias("entity"), F.col("p.term").alias("term"), F.col("p.around").alias("around")).agg(F.count("*").alias("n")).groupBy(
-        "entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("passages")).where(F.col("passages") >= support)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    share = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log(total / F.col("n_entity"))
-    revealing = saved(pairs.join(entities, "entity").join(words, "term").where((F.col("n_entity") < total) & (share >= disclosure)).select(
-        "entity", "term", share.alias("share")), "disclosing_terms")
-
-    places = rows.where(F.size("near") > 0).select("row_key", F.explode("near").alias("t")).select("row_key", "t.*").join(revealing, ["entity", "term"])
-    term = F.struct(F.col("start"), F.lit(4).alias("rank"), F.col("end"), F.lit("term").alias("kind"), F.col("term").alias("value")).cast(SPAN)
-    terms = places.groupBy("row_key").agg(F.collect_set(term).alias("terms"))
-    return rows.join(terms, "row_key", "left").select(
-        *keep, "base", F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))).alias("all"))
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(*keep, text.alias("text"), F.xxhash64(F.to_json(F.struct(*keep)), text).alias("row_key"))
+    rows = saved(keyed.withColumns({"base": base_spans(F.col("text"))}).select(
+        *keep, "row_key", "base", terms_outside(F.col("text"), F.col("base")).alias("terms")), "personal_spans")
+    words = rows.select("row_key", F.explode("terms").alias("term"))
+    revealing = saved(disclosing_terms(rows, words, disclosure, smoothing), "disclosing_terms")
+
+    found = words.where(perhaps_in(revealing)).join(revealing, "term").groupBy("row_key").agg(F.collect_set("term").alias("terms"))
+    places = keyed.select("row_key", "text").join(found.select("row_key", "terms", any_of(F.col("terms")).alias("pattern")), "row_key").select("row_key", matches(
+        F.col("text"), "term", 4, F.col("pattern"), lambda m, _: F.array_contains("terms", F.lower(m))).alias("places")).groupBy("row_key").agg(F.first("places").alias("places"))
+    apart = lambda t: ~F.exists("base", lambda s: (t["start"] <= s["end"]) & (s["start"] <= t["end"]))
+    terms = F.transform(F.filter(F.coalesce("places", F.array().cast(f"array<{SPAN}>")), apart), lambda t: t.withField("value", F.lower(t["value"])))
+    return rows.join(places, "row_key", "left").select(*keep, "base", F.array_sort(F.concat("base", terms)).alias("all"))
 
 
 def redact(text: Column, spans: Column) -> Column:

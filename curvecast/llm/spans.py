@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
 
 
-def matches(text: Column, kind: str, rank: int, pattern: str, keep: Callable[[Column, Column], Column] | None = None,
+def matches(text: Column, kind: str, rank: int, pattern: str | Column, keep: Callable[[Column, Column], Column] | None = None,
             group: int = 0) -> Column:
     """All leftmost, non-overlapping matches of a pattern in a text as an array of spans.
 
