@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvecast.llm import (decontamination, fingerprints, language, packing, personal_data, quality, secrets, token_files,
-                           top_scores, toxicity)
+from curvecast.llm import (decontamination, fingerprints, language, lexical_search, packing, personal_data, quality, secrets, similar_texts,
+                           source_divergence, token_files, top_scores, toxicity)
 from curvecast.llm.spans import count_kind, listed
 from curvecast.llm.tables import in_fold, read, saved
 from curvecast.session import work_path
@@ -107,3 +107,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = read(spark, tables_dir, "embeddings").select("vec_id", top_scores.whole_components(F.col("embedding")).alias("parts"))
     return top_scores.top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's words lie from those of the other sources of its language, and the words it prefers."""
+    return source_divergence.source_divergence(read(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.best_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles and the smallest doc_id of its group, linked at 85% overlap."""
+    return similar_texts.similar_texts(read(spark, tables_dir, "documents"))
