@@ -15,9 +15,9 @@ is compared, so no link between groups is missed and no group is expanded into p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -96,24 +96,32 @@ def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return shingles[order], table["size"].to_numpy(np.int8)[order]
 
 
-def least_shared(n: Column | int, percent: int) -> Column | int:
+def least_shared(n: int, percent: int) -> int:
     """How many shingles a set of n shares at least with any set that it is linked with."""
-    return F.ceil(n * percent / F.lit(100)).cast("int") if isinstance(n, Column) else -(-n * percent // 100)
+    return -(-n * percent // 100)
+
+
+def shared_by(n: Column, m: Column, percent: int) -> Column:
+    """How many shingles linked sets of n and m share at least."""
+    return F.ceil((n + m) * percent / F.lit(100 + percent)).cast("int")
 
 
 def set_key(shingles: np.ndarray) -> bytes | None:
     return xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
 
-def whole_set(text: Column, words: int) -> Column:
-    """The key of a text's set and all its shingles."""
-    @F.pandas_udf("key binary, shingles array<long>")
-    def find(texts: pd.Series) -> pd.DataFrame:
+def whole_sets(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """All shingles of sets (id, doc_id, key), taken from a document that holds them: id, shingles."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
-        found = [shingles.of(t) for t in texts]
-        return pd.DataFrame({"key": map(set_key, found), "shingles": [f.view(np.int64) for f in found]})
+        for batch in batches:
+            for i, key, text in zip(batch["id"], batch["key"], batch["text"]):
+                its = shingles.of(text.as_py())
+                if set_key(its) == key.as_py():  # another text may stand under the same doc_id
+                    yield pa.RecordBatch.from_arrays([pa.array([i.as_py()]), pa.array([its.view(np.int64)])], ["id", "shingles"])
 
-    return find(text)
+    found = docs.join(sets, "doc_id").select("id", "key", "text").mapInArrow(find, "id long, shingles array<long>")
+    return found.dropDuplicates(["id"])
 
 
 def starts_of_sets(docs: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
@@ -140,21 +148,26 @@ def starts_of_sets(docs: DataFrame, words: int, percent: int, common: Broadcast)
 
 
 def postings(sets: DataFrame, percent: int) -> DataFrame:
-    """Places of shingles that several sets' starts hold: shingle, id, n, level, matches, edits.
+    """Places of shingles that several sets' starts hold: shingle, id, n, place, matches, edits.
 
-    level m marks what a start that must match m times adds to the one for m - 1.
-    matches is the number a set has picked.  edits counts what only this set holds
-    of its start.
+    A start that must match m times holds m - 1 shingles more than one that must
+    match once.  A set stays only if enough of its shingles are shared for every m.
+    matches is the m it has picked, by the rows that partners of its own size would
+    meet.  edits counts, below zero, what it shares.
     """
-    level = F.greatest(F.lit(1), F.col("place") - F.col("n") + least_shared(F.col("n"), percent) + 1)
-    places = sets.select("id", "n", F.posexplode("start").alias("place", "shingle")).select("shingle", "id", "n", level.alias("level"))
+    n, times = F.col("n"), range(1, MOST_MATCHES + 1)
+    least = F.ceil(n * percent / F.lit(100)).cast("int")
+    places = sets.select("id", "n", F.posexplode("start").alias("place", "shingle"))
     held = places.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
     shared = saved(places.join(held, "shingle"), "shared_shingles")
-    met = [F.sum(F.when(F.col("level") <= m, F.col("held")).otherwise(0)) for m in range(1, MOST_MATCHES + 1)]
-    costs = [F.when(F.lit(m) <= least_shared(F.first("n"), percent), F.struct((s * (1 + COMPARISON_COST / m)).alias("cost"), F.lit(m).alias("matches")))
-             for m, s in enumerate(met, 1)]
-    picked = shared.groupBy("id").agg(F.array_min(F.array(*costs))["matches"].alias("matches"), (-F.count("*")).alias("edits"))
-    return shared.join(picked, "id").where("level <= matches").select("shingle", "id", "n", "level", "matches", "edits")
+    within = lambda overlap, m: F.col("place") < n - overlap + m
+    sums = shared.groupBy("id").agg(
+        F.first(least).alias("least"), (-F.count("*")).alias("edits"), F.array(*(F.count_if(within(least, m)) for m in times)).alias("found"),
+        F.array(*(F.sum(F.when(within(shared_by(n, n, percent), m), F.col("held")).otherwise(0)) for m in times)).alias("met"))
+    possible = [(F.col("found")[m - 1] >= m) | (F.col("least") < m) for m in times]
+    costs = [F.when(F.col("least") >= m, F.struct((F.col("met")[m - 1] * (1 + COMPARISON_COST / m)).alias("cost"), F.lit(m).alias("matches"))) for m in times]
+    picked = sums.where(reduce(Column.__and__, possible)).select("id", "least", "edits", F.array_min(F.array(*costs))["matches"].alias("matches"))
+    return shared.join(picked, "id").where("place < n - least + matches").select("shingle", "id", "n", "place", "matches", "edits")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -165,8 +178,11 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("shared") >= percent * (F.col("all") - F.col("shared"))).select("a", "b")
 
 
-def near_sizes(n: Column, m: Column, percent: int) -> Column:
-    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+def may_match(x: str, y: str, percent: int) -> Column:
+    """Whether a shingle lies early enough in both sets for the matches that they must have."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    reach = F.least(f"{x}.matches", f"{y}.matches") - shared_by(n, m, percent)
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.col(f"{x}.place") < n + reach) & (F.col(f"{y}.place") < m + reach)
 
 
 def in_groups(places: DataFrame, roots: DataFrame) -> DataFrame:
@@ -180,9 +196,9 @@ def one_partner_each(placed: DataFrame, percent: int, turn: int) -> DataFrame:
     Each shingle proposes its least edited set, and from the second turn on any other.
     """
     first = F.xxhash64("id", F.lit(turn)) if turn else F.col("edits").cast("long")
-    proposed = placed.groupBy("shingle").agg(F.min(F.struct(first.alias("first"), "id", "n", "root")).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
-    met = placed.join(proposed.where("low < high").select("shingle", "p"), "shingle").where(
-        (F.col("root") != F.col("p.root")) & near_sizes(F.col("n"), F.col("p.n"), percent))
+    proposed = placed.groupBy("shingle").agg(F.min(F.struct(first.alias("first"), "id", "n", "place", "matches", "root")).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
+    met = placed.alias("x").join(proposed.where("low < high").select("shingle", "p"), "shingle").where(
+        (F.col("x.root") != F.col("p.root")) & may_match("x", "p", percent))
     return met.groupBy("id", F.col("p.id").alias("b")).agg(F.count("*").alias("times")).groupBy(F.col("id").alias("a")).agg(
         F.max(F.struct("times", "b"))["b"].alias("b"))
 
@@ -196,12 +212,10 @@ def all_partners(placed: DataFrame, percent: int) -> DataFrame:
         F.max(F.struct("held", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     rows = placed.join(largest, "shingle").withColumn("outside", F.col("root") != F.col("largest"))
     x, y = rows.where("outside").alias("x"), rows.alias("y")
-    needed = F.least("x.matches", "y.matches")
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
-                 & (~F.col("y.outside") | (F.col("x.id") < F.col("y.id"))) & near_sizes(F.col("x.n"), F.col("y.n"), percent)
-                 & (F.greatest("x.level", "y.level") <= needed))
+                 & (~F.col("y.outside") | (F.col("x.id") < F.col("y.id"))) & may_match("x", "y", percent))
     return met.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).agg(
-        F.count("*").alias("times"), F.max(needed).alias("needed")).where("times >= needed").select("a", "b")
+        F.count("*").alias("times"), F.max(F.least("x.matches", "y.matches")).alias("needed")).where("times >= needed").select("a", "b")
 
 
 def similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -221,8 +235,7 @@ def similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFra
     met = saved(postings(sets, percent), "shingle_postings")
 
     needed = sets.join(met.select("id").distinct(), "id", "left_semi").select("id", F.col("first_id").alias("doc_id"), "key")
-    found = docs.join(needed, "doc_id").select("id", "key", whole_set(F.col("text"), words).alias("set"))
-    whole = saved(found.where("key = set.key").select("id", "set.shingles").dropDuplicates(["id"]), "whole_sets")
+    whole = saved(whole_sets(docs, needed, words), "whole_sets")
 
     links, roots, counts = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long"), []
     while not counts or counts[-1] * 20 > counts[0]:
