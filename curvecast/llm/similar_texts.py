@@ -18,8 +18,9 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
@@ -32,6 +33,7 @@ MOST_MATCHES = 8
 COMPARISON_COST = 50.0  # of two sets, against one row looked up
 CHUNK = 1 << 20  # shingles counted at once
 KNOWN_WORDS = 500_000
+FILTER_BITS, PART_BITS = 1 << 26, 1 << 15  # Spark's bitmaps hold 2**15 bits
 
 
 class WordHashes(dict):
@@ -110,6 +112,23 @@ def set_key(shingles: np.ndarray) -> bytes | None:
     return xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
 
+def with_ids_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of docs whose doc_id may stand in sets, and few others, by a table of FILTER_BITS bits."""
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    parts = sets.select(at.alias("at")).groupBy(F.floor(F.col("at") / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("at") % PART_BITS))
+    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for part, its in parts.toLocalIterator():
+        bits[part] = np.frombuffer(its, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(at: pd.Series) -> pd.Series:
+        place = at.to_numpy()
+        return pd.Series(shared.value[place >> 3] >> (place & 7) & 1 == 1)
+
+    return docs.where(marked(at))
+
+
 def whole_sets(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """All shingles of sets (id, doc_id, key), taken from a document that holds them: id, shingles."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +139,8 @@ def whole_sets(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
                 if set_key(its) == key.as_py():  # another text may stand under the same doc_id
                     yield pa.RecordBatch.from_arrays([pa.array([i.as_py()]), pa.array([its.view(np.int64)])], ["id", "shingles"])
 
-    found = docs.join(sets, "doc_id").select("id", "key", "text").mapInArrow(find, "id long, shingles array<long>")
-    return found.dropDuplicates(["id"])
+    texts = with_ids_of(docs, sets).join(sets, "doc_id").dropDuplicates(["doc_id", "id", "text"])
+    return texts.select("id", "key", "text").mapInArrow(find, "id long, shingles array<long>")
 
 
 def starts_of_sets(docs: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
@@ -228,14 +247,16 @@ def similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFra
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(common_shingles(docs, words))
-    rows = saved(starts_of_sets(docs, words, percent, common), "set_starts")
+    rows = starts_of_sets(docs, words, percent, common)  # read twice, as hashing texts again costs less than keeping all starts
     sets = rows.where("key is not null and doc_id is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("start").alias("start"))
     sets = saved(sets.withColumn("id", F.monotonically_increasing_id()), "shingle_sets")
     met = saved(postings(sets, percent), "shingle_postings")
 
     needed = sets.join(met.select("id").distinct(), "id", "left_semi").select("id", F.col("first_id").alias("doc_id"), "key")
-    whole = saved(whole_sets(docs, needed, words), "whole_sets")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    whole = whole_sets(docs, needed, words).repartition(partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    whole.count()  # once it is there, joins leave it in place
 
     links, roots, counts = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long"), []
     while not counts or counts[-1] * 20 > counts[0]:
@@ -244,6 +265,7 @@ def similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFra
         roots = connected(links)
         counts.append(found.count())
     roots = connected(links.union(linked(all_partners(in_groups(met, roots), percent), whole, percent)))
+    whole.unpersist()
     grouped = sets.join(roots, sets.id == roots.node, "left").select("key", "first_id", F.coalesce("root", "id").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "root").select("key", "component_id")
