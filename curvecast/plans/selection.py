@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvecast.models import refits
 from curvecast.models import weekly as models
 from curvecast.operators import selection
 from curvecast.operators.history import complete_total_weeks
+from curvecast.operators.samples import curve_design
 from curvecast.operators.weekly import weekly_curves
 from curvecast.plans.sql_common import TOTAL_WEEKS_CTE
 from curvecast.plans.workspace import SourceTables
@@ -60,3 +62,15 @@ def saved_model_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     fitted.save(path)
     before = fitted.forecast(curves).withColumnRenamed("prediction", "prediction_before_save")
     return models.load(spark, path).forecast(curves).join(before, ["site_id", "zone_id", "pos", "target_week"])
+
+
+def covariate_value_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every week of each zone forecast by regressions on all weeks before it, with and without each covariate.
+
+    The mean error of each zone and feature set is written: it tells which covariates help.
+    """
+    t = SourceTables(spark, tables_dir)
+    found = t.persist(refits.forecast_every_week(curve_design(weekly_curves(t.clean_daily))), "covariate_value_forecasts")
+    t.write(found.groupBy("site_id", "zone_id", "feature_set").agg(F.avg("rmse").alias("mean_rmse"), F.count("*").alias("n_weeks")),
+            "covariate_value_errors")
+    return found
