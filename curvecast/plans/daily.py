@@ -27,6 +27,7 @@ KEYS = ["site_id", "zone_id"]
 def load_presence_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean daily rows: one latest export per zone and day, written with its quarantine."""
     t = SourceTables(spark, tables_dir)
+    t.note_sources(CLEAN_SOURCES)
     t.write(t.quarantine, "presence_quarantine")
     clean = presence.clean_daily(t.raw("presence_days"))
     return t.publish(clean.select(*CLEAN_COLUMNS), "clean_daily", CLEAN_SOURCES)

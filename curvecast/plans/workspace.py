@@ -41,19 +41,29 @@ class SourceTables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-
-    def _fingerprint(self, name: str) -> str:
-        """Path, length and time of every file of a table, nested ones too, as one checksum; works on any storage."""
-        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(table_path(self.tables_dir, name)).select("path", "length", "modificationTime"))
-        n, total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
-        return f"{name}:{n}:{total}"
+        self._noted: dict[str, str] = {}
+
+    def note_sources(self, names: tuple[str, ...]) -> str:
+        """Path, length and time of every file of some tables, nested ones too, as one text of checksums.
+
+        A table is looked at once, so the text stands for the files that were there
+        before it was read: a file that arrives later is noticed by the next job.
+        Works on any storage, with one Spark job for all tables not seen yet.
+        """
+        new = [n for n in names if n not in self._noted]
+        if new:
+            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                     .load([table_path(self.tables_dir, n) for n in new]).select("path", "length", "modificationTime"))
+            table = F.regexp_extract("path", f"/({'|'.join(new)})[.]parquet(/[^/]*)*$", 1)
+            sums = files.groupBy(table.alias("table")).agg(F.count("*").alias("n"), F.sum(
+                F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("total")).collect()  # one row for each table
+            self._noted |= dict.fromkeys(new, "0:0") | {r.table: f"{r.n}:{r.total}" for r in sums}
+        return "|".join(f"{n}:{self._noted[n]}" for n in names)
 
     def _reuse_key(self, name: str, sources: tuple[str, ...]) -> tuple[str, str, str] | None:
         if self.spark.conf.get(REUSE_CONF, "true").lower() != "true":
             return None
-        prints = [self._fingerprint(s) for s in sources]
-        return (self.spark.sparkContext.applicationId, "|".join(prints), name)
+        return (self.spark.sparkContext.applicationId, self.note_sources(sources), name)
 
     def written(self, name: str, sources: tuple[str, ...]) -> DataFrame | None:
         key = self._reuse_key(name, sources)

@@ -74,8 +74,13 @@ def test_a_changed_nested_file_is_noticed(spark):
     folder = work_path(spark, "test", "tables")
     part = f"{folder}/presence_days.parquet/month=1"
     spark.range(3).write.parquet(part)
+    noted = lambda: SourceTables(spark, folder).note_sources(("presence_days",))
+    before = noted()
+    assert noted() == before
     tables = SourceTables(spark, folder)
-    before = tables._fingerprint("presence_days")
-    assert SourceTables(spark, folder)._fingerprint("presence_days") == before
-    spark.range(4).write.mode("append").parquet(part)
-    assert tables._fingerprint("presence_days") != before
+    assert tables.written("rows", ("presence_days",)) is None
+    read = spark.read.parquet(f"{folder}/presence_days.parquet")
+    spark.range(4).write.mode("append").parquet(part)  # arrives after the tables were read and before the result is written
+    tables.publish(read, "rows", ("presence_days",))
+    assert noted() != before
+    assert SourceTables(spark, folder).written("rows", ("presence_days",)) is None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curvecast.models import weekly
 from curvecast.operators import effects, selection
-from curvecast.operators.known import point_in_time_curves
+from curvecast.operators.known import backtest_series, point_in_time_curves
 from curvecast.session import work_path
 from curvecast.sources.tables import PRESENCE_DAYS
 
@@ -75,3 +75,36 @@ def test_columns_are_compared_by_name_type_and_place(spark):
     found = effects.compare_columns(table, [("a", "bigint"), ("b", "string"), ("c", "bigint"), ("d", "int")]).collect()
     assert [tuple(r) for r in found] == [("a", 0, "bigint", "bigint", True), ("b", 1, "string", "string", False), ("c", 2, "bigint", "int", False),
                                          ("d", 3, "int", None, False), ("extra", None, None, "date", False)]
+
+
+def test_backtests_use_only_what_had_arrived():
+    rng = np.random.default_rng(8)
+    monday = (MONDAY - dt.date(1970, 1, 1)).days
+    rows = []
+    for week in range(12):
+        for day in range(5):
+            for _ in range(rng.integers(0 if week % 5 == 3 else 1, 4)):  # some days are missing, some corrected, some late
+                late = int(rng.choice([1, 2, 9, 30]))
+                rows.append((monday + 7 * week + day, (monday + 7 * week + day + late) * 86_400_000_000, float(rng.choice([*range(100, 110), np.nan]))))
+    rows += rows[:9]
+
+    def history(until: int, before: float) -> list[list[float]]:
+        latest = {}
+        for day, at, total in sorted(rows, key=lambda r: (r[1], -1 if np.isnan(r[2]) else r[2])):
+            if at < before:
+                latest[day] = total
+        weeks = [[latest.get(w + d, np.nan) for d in range(5)] for w in range(monday, until, 7)]
+        return [w for w in weeks if not np.isnan(w).any()]
+
+    found = {(f[0], f[1]): f for f in backtest_series(*map(np.array, zip(*rows)))}
+    expected = 0
+    for week in range(monday, monday + 84, 7):
+        then, now = history(week, week * 86_400_000_000), history(week, np.inf)
+        actual = history(week + 7, np.inf)[len(now):]
+        if actual and min(len(then), len(now)) >= 2:
+            expected += 3
+            for method, curve in (("mean", np.mean(then, 0)), ("naive", then[-1]),
+                                  ("drift", np.array(then[-1]) + (np.array(then[-1]) - then[0]) / (len(then) - 1))):
+                f = found[week, method]
+                assert np.allclose(f[2], curve) and np.array_equal(f[4], actual[0]) and f[7:] == (len(then), len(now))
+    assert len(found) == expected > 0
