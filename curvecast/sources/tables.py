@@ -77,6 +77,8 @@ EXPORT_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+PRESENCE_WORKBOOKS = T.StructType([T.StructField("workbook_id", T.LongType()), *EXPORT_FILES.fields[1:]])
+
 SCHEMAS: dict[str, T.StructType] = {
     "sites": SITES,
     "presence_days": PRESENCE_DAYS,
@@ -84,6 +86,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "strike_days": STRIKE_DAYS,
     "room_bookings": ROOM_BOOKINGS,
     "export_files": EXPORT_FILES,
+    "presence_workbooks": PRESENCE_WORKBOOKS,
 }
 
 
