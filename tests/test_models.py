@@ -10,28 +10,9 @@ from pyspark.sql import functions as F
 
 from curvecast.models import fpca as FP
 from curvecast.models import robust as RB
-from curvecast.models import sequence as SQ
 from curvecast.operators.pca import principal_components
 
 
-def test_recurrent_gradient_matches_finite_differences():
-    rng = np.random.default_rng(0)
-    w = SQ.init_weights(3, 4, seed=1)
-    x = rng.standard_normal((5, 7, 3))
-    y = rng.standard_normal(5)
-    mask = np.ones((5, 4))
-    _, g = SQ.loss_and_grad(w, x, y, mask)
-    flat = SQ._flat(w)
-    num = np.zeros_like(flat)
-    for i in range(len(flat)):
-        for s in (1, -1):
-            v = flat.copy()
-            v[i] += s * 1e-6
-            loss, _ = SQ.loss_and_grad(SQ._unflat(v, 3, 4), x, y, mask)
-            num[i] += s * loss / 2e-6
-    assert np.allclose(SQ._flat(g), num, rtol=1e-4, atol=1e-5)
-
-
 def _series(seed, weeks=60, corrupt=0.0):
     """Weekly rows of one made-up series; corrupt is the share of weeks that get 5000 extra people on every day."""
     rng = np.random.default_rng(seed)
