@@ -11,11 +11,11 @@ per-partition results are merged per group with the pairwise update rule
 Spark uses to merge these aggregation buffers (Chan, Golub and LeVeque), which
 also keeps exact zeros exact.
 
-Scale: rows are read once and never shuffled.  Each partition emits
-k(k+1)/2 rows per group it holds, and the merge shuffles only those, so a
-group has at most (partitions x pairs) merge rows however many data rows it
-has: a group holding a third of all rows costs no more than any other.  NaN
-counts as missing, like NULL.
+Scale: rows are read once and never shuffled.  Each partition emits one row
+per group it holds, with the matrices packed into an array.  These are merged in
+two steps, first within slices of the partitions, so that no task gathers all
+partitions' rows of a group: a group holding a third of all rows costs no more
+than any other.  NaN counts as missing, like NULL.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,53 +73,47 @@ def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"{k} {fields[k]}" for k in keys)
 
 
-def _rows(key: tuple, stats: Sequence[np.ndarray], iu: np.ndarray, ju: np.ndarray, keys: Sequence[str]) -> dict:
-    out = {k: [v] * len(iu) for k, v in zip(keys, key)}
-    out["i"] = iu
-    out["j"] = ju
-    for name, m in zip(STATS, stats):
-        out[name] = m[iu, ju]
-    return out
-
-
-def pairwise_comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def pairwise_comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str], slices: int = 64) -> DataFrame:
     """Per group and column pair i <= j (0-based positions in `cols`): the statistics named in `STATS`.
 
     Every group that has a row gets every pair, with n = 0 where no row holds both columns.
     """
     cols, keys = list(cols), list(keys)
+    if not keys:
+        whole = df.withColumn("_whole", F.lit(0))
+        return pairwise_comoments(whole, cols, ["_whole"], slices).drop("_whole")
     k = len(cols)
-    iu, ju = np.triu_indices(k)
-    schema = (f"{_key_schema(df, keys)}, i int, j int, n double, mean_i double, mean_j double, "
-              "c double, m2_i double, m2_j double")
-    columns = [*keys, "i", "j", *STATS]
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def by_group(blocks: Iterator[tuple[tuple, tuple[np.ndarray, ...]]]) -> tuple[pd.DataFrame, np.ndarray]:
+        """Keys of the groups and their merged statistics (groups x statistics x k x k)."""
         acc: dict[tuple, tuple[np.ndarray, ...]] = {}
+        for key, s in blocks:
+            acc[key] = merge_stats(acc[key], s) if key in acc else s
+        return pd.DataFrame([*acc], columns=keys, dtype=object), np.array([np.stack(s) for s in acc.values()]).reshape(-1, len(STATS), k, k)
+
+    def of_rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, tuple[np.ndarray, ...]]]:
         for pdf in batches:
-            if pdf.empty:
-                continue
             values = pdf[cols].to_numpy(dtype=np.float64, na_value=np.nan)
             for key, idx in pdf.groupby(keys, sort=False, dropna=False).indices.items():
-                key = key if isinstance(key, tuple) else (key,)
-                s = block_stats(values[idx])
-                acc[key] = merge_stats(acc[key], s) if key in acc else s
-        parts = [pd.DataFrame(_rows(key, s, iu, ju, keys)) for key, s in acc.items()]
-        if parts:
-            yield pd.concat(parts, ignore_index=True)[columns]
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        total: tuple[np.ndarray, ...] | None = None
-        for _, part in pdf.groupby(pdf.groupby(["i", "j"]).cumcount(), sort=False):
-            s = [np.zeros((k, k)) for _ in STATS]
-            for name, m in zip(STATS, s):
-                m[part["i"].to_numpy(), part["j"].to_numpy()] = part[name].to_numpy()
-            total = tuple(s) if total is None else merge_stats(total, s)
-        return pd.DataFrame(_rows(key, total, iu, ju, keys))[columns]
+                yield key if isinstance(key, tuple) else (key,), block_stats(values[idx])
+
+    def of_packed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, tuple[np.ndarray, ...]]]:
+        for pdf in batches:
+            for key, s in zip(pdf[keys].itertuples(index=False, name=None), pdf["stats"]):
+                yield tuple(None if pd.isna(v) else v for v in key), tuple(s.reshape(len(STATS), k, k))
+
+    def pack(blocks: Iterator[tuple[tuple, tuple[np.ndarray, ...]]]) -> pd.DataFrame:
+        found, stats = by_group(blocks)
+        return found.assign(_slice=TaskContext.get().partitionId() % slices, stats=list(stats.reshape(len(found), -1)))
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, stats = by_group(of_packed(batches))
+        i, j = np.triu_indices(k)
+        out = found.loc[found.index.repeat(len(i))].reset_index(drop=True).assign(i=np.tile(i, len(found)), j=np.tile(j, len(found)))
+        yield out.assign(**{name: stats[:, m, i, j].ravel() for m, name in enumerate(STATS)})
 
-    if not keys:
-        whole = df.withColumn("_whole", F.lit(0))
-        return pairwise_comoments(whole, cols, ["_whole"]).drop("_whole")
     numeric = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
-    return numeric.mapInPandas(partial, schema).groupBy(*keys).applyInPandas(final, schema)
+    named = _key_schema(df, keys)
+    packed = numeric.mapInPandas(lambda b: iter([pack(of_rows(b))]), f"{named}, _slice int, stats array<double>")
+    sliced = packed.repartition(*keys, "_slice").mapInPandas(lambda b: iter([pack(of_packed(b))]), packed.schema)
+    return sliced.repartition(*keys).mapInPandas(unpack, f"{named}, i int, j int, " + ", ".join(f"{name} double" for name in STATS))

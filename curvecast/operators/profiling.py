@@ -2,10 +2,10 @@
 
 Exact quantiles come from a value-frequency table: the columns are unpivoted
 to (column_name, value), counted per distinct value with map-side partial
-aggregation, and order statistics are read off running counts over each
-column's distinct values.  The work after the first aggregate scales with
-the number of distinct values, not rows, so exact quartiles stay cheap on
-count data however many rows there are.
+aggregation, and order statistics are read off running counts over short
+ranges of each column's distinct values.  The work after the first aggregate
+scales with the number of distinct values, not rows, and no task sorts a whole
+column.
 """
 
 from __future__ import annotations
@@ -31,35 +31,44 @@ def value_counts(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -
         F.count(F.lit(1)).alias("freq"))
 
 
-def with_ranks(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add cum_lo / cum_hi: the 0-based rank range [cum_lo, cum_hi) each distinct value occupies."""
-    w = Window.partitionBy(*keys, "column_name").orderBy("value")
-    whole = Window.partitionBy(*keys, "column_name")
-    return (counts.withColumn("cum_hi", F.sum("freq").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("cum_lo", F.col("cum_hi") - F.col("freq"))
-            .withColumn("n", F.sum("freq").over(whole)))
+def value_ranges(counts: DataFrame, ranges: int = 32) -> DataFrame:
+    """Split each column's distinct values into ranges of about equal size.
 
+    One row per column and range: lo and hi (its smallest and largest value),
+    below (how many rows lie under it), freq (how many lie in it) and n (all
+    rows of the column).
+    """
+    cuts = counts.groupBy("column_name").agg(
+        F.sum("freq").alias("n"), F.percentile_approx("value", [i / ranges for i in range(1, ranges)], 100 * ranges).alias("cuts"))
+    # One short list per profiled column: bounded by the column count, safe to broadcast.
+    placed = counts.join(F.broadcast(cuts), "column_name").withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
+    sizes = placed.groupBy("column_name", "n", "range").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("freq").alias("freq"))
+    running = F.sum("freq").over(Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, 0))
+    return sizes.select("column_name", "lo", "hi", "freq", (running - F.col("freq")).alias("below"), "n")
 
-def _order_stat(rank: F.Column) -> F.Column:
-    """Aggregate: the value at a 0-based rank, over a ranked frequency table."""
-    return F.min(F.when(F.col("cum_hi") > rank, F.col("value")))
 
+def exact_quantiles(counts: DataFrame, probs: Sequence[float], ranges: int = 32) -> DataFrame:
+    """Linear-interpolation quantiles at (n - 1) p, with n and min / max, per column.
 
-def exact_quantiles(counts: DataFrame, probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
-    """Linear-interpolation quantiles at (n - 1) p, with n and min / max, per column (and group)."""
-    ranked = with_ranks(counts, keys)
-    aggs = [F.first("n").alias("n"), F.min("value").alias("min"), F.max("value").alias("max")]
+    Only the value ranges that hold a wanted rank are sorted, each on its own.
+    """
+    wanted = [f((F.col("n") - 1) * F.lit(p)) for p in probs for f in (F.floor, F.ceil)]
+    held = value_ranges(counts, ranges).select(
+        "*", F.min("lo").over(Window.partitionBy("column_name")).alias("min"), F.max("hi").over(Window.partitionBy("column_name")).alias("max"))
+    held = held.where(F.exists(F.array(*wanted), lambda rank: (rank >= F.col("below")) & (rank < F.col("below") + F.col("freq"))))
+    # At most two ranges per column and quantile, safe to broadcast.
+    inside = counts.withColumnRenamed("freq", "times").join(F.broadcast(held), "column_name").where(F.col("value").between(F.col("lo"), F.col("hi")))
+    w = Window.partitionBy("column_name", "lo").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("upto", F.col("below") + F.sum("times").over(w))
+    at = [F.min(F.when(F.col("upto") > rank, F.col("value"))).alias(f"_{i}") for i, rank in enumerate(wanted)]
+    found = ranked.groupBy("column_name", "n", "min", "max").agg(*at)
+    quantiles = []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1) * F.lit(p)
-        lo, hi = F.floor(h), F.ceil(h)
-        aggs.append(_order_stat(lo).alias(f"_lo_{i}"))
-        aggs.append(_order_stat(hi).alias(f"_hi_{i}"))
-        aggs.append(F.first(h - lo).alias(f"_fr_{i}"))
-    out = ranked.groupBy(*keys, "column_name").agg(*aggs)
-    for i, p in enumerate(probs):
-        q = F.col(f"_lo_{i}") + F.col(f"_fr_{i}") * (F.col(f"_hi_{i}") - F.col(f"_lo_{i}"))
-        out = out.withColumn(f"q{int(round(p * 100))}", q).drop(f"_lo_{i}", f"_hi_{i}", f"_fr_{i}")
-    return out
+        lower, upper = F.col(f"_{2 * i}"), F.col(f"_{2 * i + 1}")
+        quantiles.append((lower + (h - F.floor(h)) * (upper - lower)).alias(f"q{int(round(p * 100))}"))
+    return found.select("column_name", "n", "min", "max", *quantiles)
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -115,6 +124,12 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def varying_columns(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """(keys..., column_name) for the columns with more than one value in a group, a NULL counting as one value."""
+    varies = [((F.min(c) != F.max(c)) | (F.count(c).between(F.lit(1), F.count(F.lit(1)) - 1))).alias(c) for c in cols]
+    return df.groupBy(*keys).agg(*varies).unpivot(list(keys), list(cols), "column_name", "varies").where("varies").drop("varies")
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct values per column, a NULL counting as one value; constant when at most one."""
     cols = list(cols) if cols is not None else [c for c in df.columns if c not in keys]

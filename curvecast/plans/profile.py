@@ -93,8 +93,7 @@ FROM (UNPIVOT dc ON """ + ", ".join(CLEAN_COLUMNS) + """ INTO NAME column_name V
 def drop_constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric values of the clean table in long form, without the columns constant within a site."""
     clean = _clean(spark, tables_dir)
-    counts = P.distinct_counts(clean, NUMERIC_COLUMNS, ["site_id"])
-    kept = counts.filter(~F.col("constant")).select("site_id", "column_name")
+    kept = P.varying_columns(clean, NUMERIC_COLUMNS, ["site_id"])
     long = (clean.select("site_id", "zone_id", "date", *[F.col(c).cast("double").alias(c) for c in NUMERIC_COLUMNS])
             .unpivot(["site_id", "zone_id", "date"], NUMERIC_COLUMNS, "column_name", "value"))
     return long.join(kept, ["site_id", "column_name"], "inner").select(
