@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from curvecast.models import fpca as FP
 from curvecast.models import robust as RB
+from curvecast.models.groups import whole_groups
 from curvecast.operators.pca import principal_components
 
 
@@ -57,6 +59,22 @@ def test_robust_fits_of_short_and_odd_series(spark):
     assert found[2].error < 1e-6 and found[6].error < 1e-6
 
 
+def test_robust_fits_are_spread_over_all_partitions(spark):
+    keys = ["site_id", "zone_id"]
+    curves = spark.createDataFrame([r for seed in range(40) for r in _series(seed, 12)], CURVES)
+    fitted = RB.fit_predict(RB.regression_samples(curves, keys), keys, ["s"])
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    used = fitted.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used > partitions / 2, (used, partitions)
+
+
+def test_groups_stay_whole_across_batches():
+    rows = pd.DataFrame({"k": [1, 1, 2, 2, 2, 2, 3], "v": range(7)})
+    frames = list(whole_groups(iter([rows[:1], rows[1:3], rows[3:5], rows[5:]]), ["k"]))
+    assert [v for f in frames for v in f["v"]] == list(range(7))
+    assert [sorted(set(f["k"])) for f in frames] == [[1], [2], [3]]
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(5)
     data = rng.standard_normal((200, 3)) @ np.array([[2.0, 0.3, 0.0], [0.0, 1.0, 0.5], [0.0, 0.0, 0.2]])
