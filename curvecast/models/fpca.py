@@ -2,112 +2,64 @@
 
 Per group (a series, or a series and backtest origin):
 
-* the centre is the spatial median of the curves, found by Weiszfeld rounds:
-  each round is one join of the current centres to the curves and one grouped
-  weighted average, so every group advances together in the same Spark jobs;
+* the centre is the spatial median of the curves, found by Weiszfeld rounds;
 * the direction is the leading eigenvector of the spatial-sign covariance
-  (the mean outer product of unit-length centred curves), a robust principal
-  direction that needs one grouped aggregate and a 5 x 5 eigen solve;
+  (the mean outer product of unit-length centred curves);
 * each week's score is its centred curve projected on that direction.
 
 Next-week forecasts of the score use a random walk, drift, exponential
-smoothing chosen by AICc over a fixed parameter grid (folded over each
-series' score array with Spark higher-order functions), ARIMA and fractional
+smoothing chosen by AICc over a fixed parameter grid, ARIMA and fractional
 ARIMA; the forecast curve is centre + forecast score x direction.
+
+A group holds one row a week, so the curves are shuffled once and each task works
+on all groups of a batch together.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from curvecast.functions.curves import CURVE_LEN
-
-
-def _sq_dist(a: str, b: str) -> F.Column:
-    out = None
-    for j in range(CURVE_LEN):
-        d = F.col(a)[j] - F.col(b)[j]
-        out = d * d if out is None else out + d * d
-    return out
-
-
-def spatial_median(curves: DataFrame, keys: Sequence[str], rounds: int = 10, col: str = "total_curve",
-                   checkpoint_every: int = 5) -> DataFrame:
-    """Per group, the spatial (geometric) median of the curves by Weiszfeld iterations."""
-    keys = list(keys)
-    centre = curves.groupBy(*keys).agg(
-        F.array(*[F.avg(F.col(col)[j]) for j in range(CURVE_LEN)]).alias("centre"))
-    pts = curves.select(*keys, col)
-    for r in range(rounds):
-        joined = pts.join(centre, keys)
-        w = F.lit(1.0) / F.greatest(F.sqrt(_sq_dist(col, "centre")), F.lit(1e-9))
-        centre = joined.withColumn("_w", w).groupBy(*keys).agg(
-            F.array(*[F.sum(F.col("_w") * F.col(col)[j]) / F.sum("_w") for j in range(CURVE_LEN)]).alias("centre"))
-        if (r + 1) % checkpoint_every == 0:
-            centre = centre.checkpoint()
-    return centre
-
-
-def _leading_vector(keys: Sequence[str]):
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, r in pdf.iterrows():
-            s = np.array(r["sign_cov"], dtype=float).reshape(CURVE_LEN, CURVE_LEN)
-            vals, vecs = np.linalg.eigh(s)
-            v = vecs[:, int(np.argmax(vals))]
-            if v[int(np.argmax(np.abs(v)))] < 0:
-                v = -v
-            out.append({**{k: r[k] for k in keys}, "direction": v.tolist(), "sign_var": float(np.max(vals))})
-        return pd.DataFrame(out, columns=[*keys, "direction", "sign_var"])
-    return per_group
-
-
-def robust_components(curves: DataFrame, keys: Sequence[str], col: str = "total_curve",
-                      rounds: int = 10) -> DataFrame:
-    """Per week: centre, robust direction and score of the group's curves."""
-    keys = list(keys)
-    centre = spatial_median(curves, keys, rounds, col)
-    c = curves.join(centre, keys)
-    centred = F.array(*[F.col(col)[j] - F.col("centre")[j] for j in range(CURVE_LEN)])
-    c = c.withColumn("_x", centred)
-    norm = F.sqrt(sum((F.col("_x")[j] * F.col("_x")[j] for j in range(CURVE_LEN)), F.lit(0.0)))
-    c = c.withColumn("_u", F.when(norm > 0, F.array(*[F.col("_x")[j] / norm for j in range(CURVE_LEN)])))
-    sign_cov = c.groupBy(*keys).agg(F.array(*[
-        F.coalesce(F.avg(F.col("_u")[i] * F.col("_u")[j]), F.lit(0.0))
-        for i in range(CURVE_LEN) for j in range(CURVE_LEN)]).alias("sign_cov"))
-    key_types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sign_cov.schema.fields if f.name in keys)
-    direction = sign_cov.groupBy(*keys).applyInPandas(
-        _leading_vector(keys), f"{key_types}, direction array<double>, sign_var double")
-    out = c.join(direction, keys)
-    score = sum((F.col("_x")[j] * F.col("direction")[j] for j in range(CURVE_LEN)), F.lit(0.0))
-    return out.withColumn("score", score).drop("_x", "_u")
 
+from curvecast.models.groups import map_groups
 
-# ---------------------------------------------------------------- score forecasters
 
-def score_series(components: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: scores in time order, the centre, direction and last week."""
-    keys = list(keys)
-    return components.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("week_start", "score"))), lambda s: s["score"]).alias("y"),
-        F.first("centre").alias("centre"), F.first("direction").alias("direction"),
-        F.max("week_start").alias("last_week"))
+def robust_components(curves: DataFrame, keys: Sequence[str], col: str = "total_curve", rounds: int = 10) -> DataFrame:
+    """Per week: centre, robust direction (and its share of the sign covariance) and score of the group's curves."""
+    def work(rows: pd.DataFrame) -> pd.DataFrame:
+        x, group = np.stack(rows[col].to_list()), rows["group"].to_numpy()
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, starts, axis=0)
 
+        centre = total(x) / total(np.ones((len(x), 1)))
+        for _ in range(rounds):
+            near = 1 / np.maximum(np.linalg.norm(x - centre[group], axis=1, keepdims=True), 1e-9)
+            centre = total(near * x) / total(near)
+        away = x - centre[group]
+        size = np.linalg.norm(away, axis=1, keepdims=True)
+        signs = np.divide(away, size, out=np.zeros_like(away), where=size > 0)
+        apart = np.maximum(total((size > 0).astype(float)), 1)
+        values, vectors = np.linalg.eigh(total(signs[:, :, None] * signs[:, None, :]) / apart[:, :, None])
+        direction = vectors[:, :, -1]
+        largest = np.take_along_axis(direction, np.abs(direction).argmax(axis=1)[:, None], axis=1)
+        direction = np.where(largest < 0, -direction, direction)
+        return rows[kept].assign(centre=list(centre[group]), direction=list(direction[group]), sign_var=values[group, -1],
+                                 score=(away * direction[group]).sum(axis=1))
 
-def naive_drift_scores(series: DataFrame) -> DataFrame:
-    n = F.size("y")
-    last = F.element_at("y", -1)
-    first = F.element_at("y", 1)
-    return (series.withColumn("rw", last)
-            .withColumn("rwdrift", F.when(n > 1, last + (last - first) / (n - 1)).otherwise(last)))
+    kept = [*keys, "week_start", col]
+    fields = ", ".join(f"{c} {curves.schema[c].dataType.simpleString()}" for c in kept)
+    return map_groups(curves.select(*kept), keys, "week_start", work,
+                      f"{fields}, centre array<double>, direction array<double>, sign_var double, score double")
 
 
+# ---------------------------------------------------------------- score forecasters
+
 def ets_grid() -> list[tuple[str, float, float, float]]:
     """(form, alpha, beta, phi): simple smoothing, Holt trend and damped trend."""
     alphas = [round(0.05 * i, 2) for i in range(1, 20)]
@@ -123,46 +75,54 @@ def ets_grid() -> list[tuple[str, float, float, float]]:
 _ETS_PARAMS = {"ANN": 2, "AAN": 4, "AAdN": 5}
 
 
-def ets_scores(series: DataFrame) -> DataFrame:
-    """One-step exponential-smoothing forecast, form and parameters chosen by AICc per group.
+def ets_forecasts(series: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One-step exponential-smoothing forecast of each series, and the place in `ets_grid` that AICc chose for it.
 
-    The fixed grid is exploded per group (a generator, not a join) and each
-    candidate's errors are folded over the group's score array.  Where the
+    All candidates of all series advance together, one value at a time.  Where a
     series is too short for the criterion, the form with the fewest parameters
     wins, then the smaller error; a single value is its own forecast.
     """
-    grid = F.array(*[F.struct(F.lit(f).alias("form"), F.lit(a).alias("alpha"), F.lit(b).alias("beta"),
-                              F.lit(p).alias("phi"), F.lit(_ETS_PARAMS[f]).alias("k"))
-                     for f, a, b, p in ets_grid()])
-    y = F.col("y")
-    n = F.size(y)
-    trend0 = F.when(n > 1, y[1] - y[0]).otherwise(F.lit(0.0))
-    start = F.struct(y[0].alias("l"), F.when(F.col("g.phi") > 0, trend0).otherwise(F.lit(0.0)).alias("b"),
-                     F.lit(0.0).alias("sse"))
-
-    def step(acc, v):
-        a, b_, phi = F.col("g.alpha"), F.col("g.beta"), F.col("g.phi")
-        f = acc["l"] + phi * acc["b"]
-        e = v - f
-        lvl = a * v + (F.lit(1.0) - a) * f
-        trend = b_ * (lvl - acc["l"]) + (F.lit(1.0) - b_) * phi * acc["b"]
-        return F.struct(lvl.alias("l"), trend.alias("b"), (acc["sse"] + e * e).alias("sse"))
-
-    fitted = (series.withColumn("g", F.explode(grid))
-              .withColumn("_s", F.aggregate(F.slice(y, 2, n), start, step)))
-    m = F.greatest(n - 1, F.lit(1)).cast("double")
-    k = F.col("g.k").cast("double")
-    aicc = (m * F.log(F.greatest(F.col("_s.sse") / m, F.lit(1e-12))) + F.lit(2.0) * k
-            + F.when(m - k - 1 > 0, F.lit(2.0) * k * (k + 1) / (m - k - 1)).otherwise(F.lit(float("inf"))))
-    fc = F.col("_s.l") + F.col("g.phi") * F.col("_s.b")
-    best = fitted.withColumn("_aicc", aicc).withColumn("_fc", fc)
-    keys = [c for c in series.columns if c not in ("y", "centre", "direction", "last_week")]
-    return best.groupBy(*keys).agg(
-        F.min_by(F.struct(F.col("_fc").alias("ets"), F.col("g.form").alias("ets_form"),
-                          F.col("g.alpha").alias("ets_alpha"), F.col("g.beta").alias("ets_beta"),
-                          F.col("g.phi").alias("ets_phi")),
-                 F.struct("_aicc", "g.k", "_s.sse")).alias("e")) \
-        .select(*keys, "e.*")
+    forms, alpha, beta, phi = (np.array(v) for v in zip(*ets_grid()))
+    k = np.array([float(_ETS_PARAMS[f]) for f in forms])
+    n = np.array([len(y) for y in series])
+    order = np.argsort(-n, kind="stable")  # the series that still have values come first
+    y = np.zeros((len(n), n.max()))
+    for row, i in zip(y, order):
+        row[:n[i]] = series[i]
+    n = n[order]
+    level = np.repeat(y[:, :1], len(k), axis=1)
+    trend = np.where(phi > 0, np.where(n > 1, y[:, min(1, y.shape[1] - 1)] - y[:, 0], 0.0)[:, None], 0.0)
+    sse = np.zeros_like(level)
+    for t in range(1, y.shape[1]):
+        left = slice(0, int((n > t).sum()))
+        value, last, slope = y[left, t, None], level[left], phi * trend[left]
+        expected = last + slope
+        new = alpha * value + (1.0 - alpha) * expected
+        sse[left] += (value - expected) ** 2
+        trend[left] = beta * (new - last) + (1.0 - beta) * slope
+        level[left] = new
+    m = np.maximum(n - 1, 1.0)[:, None]
+    spare = m - k - 1
+    short = np.divide(2 * k * (k + 1), spare, out=np.full_like(sse, np.inf), where=spare > 0)
+    aicc = m * np.log(np.maximum(sse / m, 1e-12)) + 2 * k + short
+    best = np.lexsort((sse, np.broadcast_to(k, sse.shape), aicc))[:, 0]
+    forecast, chosen, rows = np.empty(len(n)), np.empty(len(n), int), np.arange(len(n))
+    forecast[order], chosen[order] = (level + phi * trend)[rows, best], best
+    return forecast, chosen
+
+
+def ets_scores(series: DataFrame) -> DataFrame:
+    """`ets_forecasts` of the array column y: the forecast with the form and parameters chosen for each row."""
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                forecast, chosen = ets_forecasts([np.asarray(y, float) for y in rows["y"]])
+                found = pd.DataFrame([ets_grid()[i] for i in chosen], rows.index, ["ets_form", "ets_alpha", "ets_beta", "ets_phi"])
+                yield pd.concat([rows[keys].assign(ets=forecast), found], axis=1)
+
+    keys = [c for c in series.columns if c != "y"]
+    fields = "".join(f"{k} {series.schema[k].dataType.simpleString()}, " for k in keys)
+    return series.mapInPandas(work, f"{fields}ets double, ets_form string, ets_alpha double, ets_beta double, ets_phi double")
 
 
 def _ols(X: np.ndarray, y: np.ndarray):
@@ -264,47 +224,32 @@ def arfima_forecast(y: Sequence[float]):
     return float(z_next + mu), d
 
 
-def _model_forecasts(keys: Sequence[str]):
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, r in pdf.iterrows():
-            y = np.asarray(r["y"], dtype=float)
-            a_fc, a_form = arima_forecast(y)
-            f_fc, f_d = arfima_forecast(y)
-            out.append({**{k: r[k] for k in keys}, "arima": a_fc, "arima_order": a_form,
-                        "arfima": f_fc, "arfima_d": f_d})
-        return pd.DataFrame(out, columns=[*keys, "arima", "arima_order", "arfima", "arfima_d"])
-    return per_group
-
-
-def model_scores(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """ARIMA and fractional ARIMA one-step score forecasts, one small fit per group.
-
-    A group is one series' weekly scores (one value per week), so its size is
-    bounded by the calendar, not by the data volume.
-    """
-    keys = list(keys)
-    key_types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in series.schema.fields if f.name in keys)
-    return series.select(*keys, "y").groupBy(*keys).applyInPandas(
-        _model_forecasts(keys), f"{key_types}, arima double, arima_order string, arfima double, arfima_d double")
-
-
 METHODS = ["arima", "ets", "rw", "rwdrift", "arfima"]
 
+# One-step forecasts of several score series.
+FORECASTERS: dict[str, Callable[[Sequence[np.ndarray]], Sequence[float]]] = {
+    "arima": lambda series: [arima_forecast(y)[0] for y in series],
+    "ets": lambda series: ets_forecasts(series)[0],
+    "rw": lambda series: [y[-1] for y in series],
+    "rwdrift": lambda series: [y[-1] + (y[-1] - y[0]) / max(len(y) - 1, 1) for y in series],
+    "arfima": lambda series: [arfima_forecast(y)[0] for y in series],
+}
+
 
 def forecast_curves(components: DataFrame, keys: Sequence[str], methods: Sequence[str] = METHODS) -> DataFrame:
     """Long-form next-week curve forecasts per group and method: centre + score forecast x direction."""
-    keys = list(keys)
-    series = score_series(components, keys)
-    scored = naive_drift_scores(series)
-    if "ets" in methods:
-        scored = scored.join(ets_scores(series.drop("centre", "direction", "last_week")
-                                        .select(*keys, "y")), keys, "left")
-    if "arima" in methods or "arfima" in methods:
-        scored = scored.join(model_scores(series, keys), keys, "left")
-    cols = [F.struct(F.lit(m).alias("method"), F.col(m).cast("double").alias("score_forecast")) for m in methods]
-    long = scored.select(*keys, "centre", "direction", "last_week", F.explode(F.array(*cols)).alias("m"))
-    curve = F.array(*[F.col("centre")[j] + F.col("m.score_forecast") * F.col("direction")[j]
-                      for j in range(CURVE_LEN)])
-    return long.select(*keys, F.date_add("last_week", 7).alias("target_week"), F.col("m.method").alias("method"),
-                       F.col("m.score_forecast").alias("score_forecast"), curve.alias("forecast_curve"))
+    keys, methods = list(keys), list(methods)
+
+    def work(rows: pd.DataFrame) -> pd.DataFrame:
+        ends = np.flatnonzero(np.diff(rows["group"], append=-1))
+        series = np.split(rows["score"].to_numpy(float), ends[:-1] + 1)
+        last = rows.iloc[ends]
+        centre, direction = (np.stack(last[c].to_list()) for c in ("centre", "direction"))
+        target = [week + dt.timedelta(7) for week in last["week_start"]]
+        scores = {name: np.array(FORECASTERS[name](series), float) for name in methods}
+        return pd.concat([last[keys].assign(target_week=target, method=name, score_forecast=score,
+                                            forecast_curve=list(centre + score[:, None] * direction)) for name, score in scores.items()])
+
+    fields = ", ".join(f"{k} {components.schema[k].dataType.simpleString()}" for k in keys)
+    return map_groups(components.select(*keys, "week_start", "score", "centre", "direction"), keys, "week_start", work,
+                      f"{fields}, target_week date, method string, score_forecast double, forecast_curve array<double>")

@@ -107,3 +107,18 @@ def test_ets_and_arima_follow_a_trend():
     y = [float(i) for i in range(30)]
     fc, _ = FP.arima_forecast(y)
     assert fc == pytest.approx(30.0, abs=0.5)
+
+
+def test_next_curves_take_few_shuffles_and_follow_each_series(spark):
+    keys = ["site_id", "zone_id"]
+    start = dt.date(2022, 1, 3)
+    rows = [(1, z, start + dt.timedelta(7 * i), [100.0 * z + i] * 5) for z in range(1, 30) for i in range(z)]
+    curves = spark.createDataFrame(rows, "site_id long, zone_id long, week_start date, total_curve array<double>")
+    forecasts = FP.forecast_curves(FP.robust_components(curves, keys), keys)
+    assert forecasts._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 2
+    found = {(r.zone_id, r.method): r for r in forecasts.collect()}
+    assert len(found) == 29 * 5
+    for z in range(1, 30):
+        assert found[z, "rw"].target_week == start + dt.timedelta(7 * z)
+        assert found[z, "rw"].forecast_curve == pytest.approx([100.0 * z + z - 1] * 5)
+        assert found[z, "rwdrift"].forecast_curve == pytest.approx([100.0 * z + z - (z == 1)] * 5)
