@@ -18,7 +18,7 @@ from curvecast.plans.workspace import SourceTables
 def best_method_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone's next working week by the method with its lowest backtest error; every method's error is written."""
     t = SourceTables(spark, tables_dir)
-    errors = t.persist(selection.method_errors(complete_total_weeks(t.clean_daily)), "method_errors")
+    errors = t.persist(selection.method_errors(complete_total_weeks(t.clean_totals)), "method_errors")
     return selection.best_method_forecasts(errors)
 
 

@@ -13,7 +13,9 @@ from curvecast.models import daily, fpca
 from curvecast.operators import columns
 from curvecast.plans.workspace import SourceTables
 from curvecast.session import work_path
+from curvecast.sources import presence
 from curvecast.sources.exports import NUMBER
+from curvecast.sources.tables import PRESENCE_DAYS
 
 
 def test_lags_are_taken_before_incomplete_rows_are_dropped(spark):
@@ -84,3 +86,22 @@ def test_a_changed_nested_file_is_noticed(spark):
     tables.publish(read, "rows", ("presence_days",))
     assert noted() != before
     assert SourceTables(spark, folder).written("rows", ("presence_days",)) is None
+
+
+def test_some_columns_of_the_clean_rows_equal_the_whole_choice(spark):
+    """Made-up exports of few different values, so that ties reach every column."""
+    rng = np.random.default_rng(3)
+    pick = lambda *values: values[rng.integers(len(values))]
+    value = {"long": lambda: pick(None, 1, 2), "int": lambda: pick(None, 0, 1), "double": lambda: pick(None, float("nan"), 1.5),
+             "string": lambda: pick(None, "a", "b"), "timestamp": lambda: pick(dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2))}
+    kinds = {f.name: {"bigint": "long"}.get(t := f.dataType.simpleString(), t) for f in PRESENCE_DAYS}
+    fixed = {"site_id": lambda: 1, "zone_id": lambda: pick(1, 2), "date_text": lambda: f"{rng.integers(1, 29)}/1/2024"}
+    raw = spark.createDataFrame([tuple(fixed.get(c, value[k])() for c, k in kinds.items()) for _ in range(600)], PRESENCE_DAYS)
+    whole = presence.clean_daily(raw)
+    for wanted in (["total"], ["d4", "total"], ["rain", "bookings"]):
+        some = presence.clean_daily(raw, columns=wanted)
+        assert set(some.columns) == {*presence.DAILY_KEYS, *wanted}
+        found, expected = (sorted(map(str, df.select(*presence.DAILY_KEYS, *wanted).collect())) for df in (some, whole))
+        assert found == expected
+    plan = presence.clean_daily(raw, columns=["total"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "weekday_name" not in plan.split("LogicalRDD")[0]
