@@ -160,6 +160,7 @@ def consecutive_week_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
            .filter(F.col("_prev").isNotNull())
            .select(*KEYS, "week_start", "prev_week_start",
                    F.abs(C.inner_product("unit_curve", "_prev")).alias("overlap")))
+    out = t.persist(out, "consecutive_week_overlap")
     t.write(out.groupBy(*KEYS).agg(F.avg("overlap").alias("mean_overlap"),
                                    F.count(F.lit(1)).alias("n_pairs")), "mean_overlap_per_series")
     return out
