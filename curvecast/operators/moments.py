@@ -11,11 +11,12 @@ per-partition results are merged per group with the pairwise update rule
 Spark uses to merge these aggregation buffers (Chan, Golub and LeVeque), which
 also keeps exact zeros exact.
 
-Scale: rows are read once and never shuffled.  Each partition emits one row
-per group it holds, with the matrices packed into an array.  These are merged in
-two steps, first within slices of the partitions, so that no task gathers all
-partitions' rows of a group: a group holding a third of all rows costs no more
-than any other.  NaN counts as missing, like NULL.
+Scale: rows are read once and never shuffled.  Each partition emits its groups'
+matrices packed into arrays, a few hundred groups at a time, so its memory does
+not grow with their number.  These are merged in two steps, first within slices
+of the partitions, so that no task gathers all partitions' rows of a group: a
+group holding a third of all rows costs no more than any other.  NaN counts as
+missing, like NULL.
 """
 
 from __future__ import annotations
@@ -32,10 +33,13 @@ from pyspark.sql import functions as F
 # mean of the row column and of the column column over those rows, co-moment, and the
 # centred sums of squares of the row column and of the column column over those rows.
 STATS = ("n", "mean_i", "mean_j", "c", "m2_i", "m2_j")
+# Those that are kept and moved; the other two are transposes of the second and the last.
+KEPT = ("n", "mean_i", "c", "m2_i")
+GROUPS_HELD = 256
 
 
 def block_stats(x: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pairwise statistics of one block of rows (NaN = missing) as k x k matrices, in `STATS` order."""
+    """Pairwise statistics of one block of rows (NaN = missing) as k x k matrices, in `KEPT` order."""
     present = ~np.isnan(x)
     m = present.astype(np.float64)
     k = x.shape[1]
@@ -50,22 +54,34 @@ def block_stats(x: np.ndarray) -> tuple[np.ndarray, ...]:
     mean_a = shift[:, None] + np.where(n > 0, sa / safe, 0.0)
     c = p - np.where(n > 0, sa * sa.T / safe, 0.0)
     m2a = qa - np.where(n > 0, sa * sa / safe, 0.0)
-    return n, mean_a, mean_a.T.copy(), c, m2a, m2a.T.copy()
+    return n, mean_a, c, m2a
 
 
 def merge_stats(a: Sequence[np.ndarray], b: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Combine the statistics of two disjoint row sets (elementwise over pairs)."""
-    n1, ma1, mb1, c1, qa1, qb1 = a
-    n2, ma2, mb2, c2, qa2, qb2 = b
+    n1, mean1, c1, m1 = a
+    n2, mean2, c2, m2 = b
     n = n1 + n2
     safe = np.where(n > 0, n, 1.0)
     w = np.where(n > 0, n2 / safe, 0.0)
     f = np.where(n > 0, n1 * n2 / safe, 0.0)
-    da = np.where(n2 > 0, np.where(n1 > 0, ma2 - ma1, 0.0), 0.0)
-    db = np.where(n2 > 0, np.where(n1 > 0, mb2 - mb1, 0.0), 0.0)
-    ma = np.where(n1 > 0, ma1 + da * w, ma2)
-    mb = np.where(n1 > 0, mb1 + db * w, mb2)
-    return n, ma, mb, c1 + c2 + da * db * f, qa1 + qa2 + da * da * f, qb1 + qb2 + db * db * f
+    d = np.where(n2 > 0, np.where(n1 > 0, mean2 - mean1, 0.0), 0.0)
+    return n, np.where(n1 > 0, mean1 + d * w, mean2), c1 + c2 + d * d.T * f, m1 + m2 + d * d * f
+
+
+def merged_groups(blocks: Iterator[tuple[tuple, tuple[np.ndarray, ...]]], held: int = GROUPS_HELD) -> Iterator[dict[tuple, tuple[np.ndarray, ...]]]:
+    """Merged statistics by group, at most `held` groups at a time.
+
+    A group comes once if its blocks follow each other, else maybe in several parts.
+    """
+    found: dict[tuple, tuple[np.ndarray, ...]] = {}
+    for key, s in blocks:
+        if key not in found and len(found) == held:
+            yield found
+            found = {}
+        found[key] = merge_stats(found[key], s) if key in found else s
+    if found:
+        yield found
 
 
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
@@ -84,12 +100,10 @@ def pairwise_comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
         return pairwise_comoments(whole, cols, ["_whole"], slices).drop("_whole")
     k = len(cols)
 
-    def by_group(blocks: Iterator[tuple[tuple, tuple[np.ndarray, ...]]]) -> tuple[pd.DataFrame, np.ndarray]:
-        """Keys of the groups and their merged statistics (groups x statistics x k x k)."""
-        acc: dict[tuple, tuple[np.ndarray, ...]] = {}
-        for key, s in blocks:
-            acc[key] = merge_stats(acc[key], s) if key in acc else s
-        return pd.DataFrame([*acc], columns=keys, dtype=object), np.array([np.stack(s) for s in acc.values()]).reshape(-1, len(STATS), k, k)
+    def by_group(blocks: Iterator[tuple[tuple, tuple[np.ndarray, ...]]]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+        """Keys of some groups and their merged statistics (groups x statistics x k x k)."""
+        for found in merged_groups(blocks):
+            yield pd.DataFrame([*found], columns=keys, dtype=object), np.array([np.stack(s) for s in found.values()])
 
     def of_rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, tuple[np.ndarray, ...]]]:
         for pdf in batches:
@@ -100,20 +114,22 @@ def pairwise_comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
     def of_packed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, tuple[np.ndarray, ...]]]:
         for pdf in batches:
             for key, s in zip(pdf[keys].itertuples(index=False, name=None), pdf["stats"]):
-                yield tuple(None if pd.isna(v) else v for v in key), tuple(s.reshape(len(STATS), k, k))
+                yield tuple(None if pd.isna(v) else v for v in key), tuple(s.reshape(len(KEPT), k, k))
 
-    def pack(blocks: Iterator[tuple[tuple, tuple[np.ndarray, ...]]]) -> pd.DataFrame:
-        found, stats = by_group(blocks)
-        return found.assign(_slice=TaskContext.get().partitionId() % slices, stats=list(stats.reshape(len(found), -1)))
+    def pack(blocks: Iterator[tuple[tuple, tuple[np.ndarray, ...]]]) -> Iterator[pd.DataFrame]:
+        for found, stats in by_group(blocks):
+            yield found.assign(_slice=TaskContext.get().partitionId() % slices, stats=list(stats.reshape(len(found), -1)))
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, stats = by_group(of_packed(batches))
         i, j = np.triu_indices(k)
-        out = found.loc[found.index.repeat(len(i))].reset_index(drop=True).assign(i=np.tile(i, len(found)), j=np.tile(j, len(found)))
-        yield out.assign(**{name: stats[:, m, i, j].ravel() for m, name in enumerate(STATS)})
+        for found, stats in by_group(of_packed(batches)):
+            n, mean, c, m2 = stats.swapaxes(0, 1)
+            out = found.loc[found.index.repeat(len(i))].reset_index(drop=True).assign(i=np.tile(i, len(found)), j=np.tile(j, len(found)))
+            pairs = (n[:, i, j], mean[:, i, j], mean[:, j, i], c[:, i, j], m2[:, i, j], m2[:, j, i])
+            yield out.assign(**{name: values.ravel() for name, values in zip(STATS, pairs)})
 
     numeric = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
     named = _key_schema(df, keys)
-    packed = numeric.mapInPandas(lambda b: iter([pack(of_rows(b))]), f"{named}, _slice int, stats array<double>")
-    sliced = packed.repartition(*keys, "_slice").mapInPandas(lambda b: iter([pack(of_packed(b))]), packed.schema)
-    return sliced.repartition(*keys).mapInPandas(unpack, f"{named}, i int, j int, " + ", ".join(f"{name} double" for name in STATS))
+    packed = numeric.mapInPandas(lambda b: pack(of_rows(b)), f"{named}, _slice int, stats array<double>")
+    sliced = packed.repartition(*keys, "_slice").sortWithinPartitions(*keys).mapInPandas(lambda b: pack(of_packed(b)), packed.schema)
+    return sliced.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(unpack, f"{named}, i int, j int, " + ", ".join(f"{name} double" for name in STATS))

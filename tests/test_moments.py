@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from curvecast.operators.moments import pairwise_comoments
+from curvecast.operators.moments import block_stats, merged_groups, pairwise_comoments
 from curvecast.operators.profiling import correlation_pairs
 
 COLS = ["a", "b", "c", "d"]
@@ -69,3 +69,23 @@ def test_without_keys_is_one_group(spark):
     n, want = brute(pd.DataFrame({"a": [1.0, 2.0, 3.0, 4.0], "b": [2.0, 4.5, None, 8.0]}), "a", "b")
     assert got[("a", "b")][0] == n and abs(got[("a", "b")][1] - want) < 1e-12
     assert got[("a", "a")] == (4, 1.0) or abs(got[("a", "a")][1] - 1.0) < 1e-12
+
+
+def test_many_groups_are_passed_on_before_all_are_read():
+    read = []
+
+    def blocks():
+        for g in range(1000):
+            read.append(g)
+            yield (g,), block_stats(np.array([[g, 1.0], [g + 2.0, 2.0]]))
+
+    parts = merged_groups(blocks(), held=10)
+    assert len(next(parts)) == 10 and len(read) == 11
+    assert sum(map(len, parts)) == 990
+
+
+def test_more_groups_than_are_held_at_once_come_out_whole(spark):
+    df = spark.range(6000).selectExpr("id % 600 as g", "cast(id as double) as a", "cast(id * id % 7 as double) as b").repartition(5)
+    found = pairwise_comoments(df, ["a", "b"], ["g"]).collect()
+    assert len(found) == 1800 and all(r.n == 10 for r in found)
+    assert all(abs(r.mean_i - (r.g + 2700)) < 1e-6 for r in found if r.i == 0)
