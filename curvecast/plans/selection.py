@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from curvecast.models import refits
 from curvecast.models import weekly as models
 from curvecast.operators import selection
-from curvecast.operators.history import complete_total_weeks
 from curvecast.operators.samples import curve_design
 from curvecast.operators.weekly import weekly_curves
 from curvecast.plans.sql_common import TOTAL_WEEKS_CTE
@@ -18,7 +17,7 @@ from curvecast.plans.workspace import SourceTables
 def best_method_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone's next working week by the method with its lowest backtest error; every method's error is written."""
     t = SourceTables(spark, tables_dir)
-    errors = t.persist(selection.method_errors(complete_total_weeks(t.clean_totals)), "method_errors")
+    errors = t.persist(selection.method_errors(t.total_weeks), "method_errors")
     return selection.best_method_forecasts(errors)
 
 
@@ -70,7 +69,7 @@ def covariate_value_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     The mean error of each zone and feature set is written: it tells which covariates help.
     """
     t = SourceTables(spark, tables_dir)
-    found = t.persist(refits.forecast_every_week(curve_design(weekly_curves(t.clean_daily))), "covariate_value_forecasts")
+    found = t.persist(refits.forecast_every_week(curve_design(t.curves)), "covariate_value_forecasts")
     t.write(found.groupBy("site_id", "zone_id", "feature_set").agg(F.avg("rmse").alias("mean_rmse"), F.count("*").alias("n_weeks")),
             "covariate_value_errors")
     return found

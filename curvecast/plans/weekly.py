@@ -1,8 +1,7 @@
 """Weekly-curve jobs: complete weeks, curve filters, curve functions and weekly samples.
 
-Every job starts from the clean daily rows and reshapes them into one row per
-series and ISO week.  The weekly aggregate runs on data already clustered by
-series, and the per-series windows that follow reuse that clustering.
+Every job starts from one row per series and ISO week with the latest export of
+each day, which one shuffle of the exports puts together.
 """
 
 from __future__ import annotations
@@ -22,12 +21,8 @@ KEYS = ["site_id", "zone_id"]
 CURVE_COLS = ["total_curve", "temp_curve", "rain_curve", "bookings_curve"]
 
 
-def _curves(t: SourceTables) -> DataFrame:
-    return W.weekly_curves(t.clean_daily)
-
-
 def _low_dropped(t: SourceTables) -> DataFrame:
-    return W.drop_low_weeks(_curves(t), "total_curve", 100)
+    return W.drop_low_weeks(t.curves, "total_curve", 100)
 
 
 # ---------------------------------------------------------------- weeks and filters
@@ -35,7 +30,7 @@ def _low_dropped(t: SourceTables) -> DataFrame:
 def weekly_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-day curves of total, temperature, rain and bookings of complete weeks, written."""
     t = SourceTables(spark, tables_dir)
-    return t.persist(_curves(t), "weekly_curves")
+    return t.persist(t.curves, "weekly_curves")
 
 
 WEEKLY_CURVES_SQL = "WITH " + WEEKLY_CURVES_CTE + "SELECT * FROM curves"
@@ -112,7 +107,7 @@ FROM ix GROUP BY 1, 2, 3 HAVING count(*) = 5
 
 def curve_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trapezoid inner product, L1 and L2 norms of each weekly total curve."""
-    cv = _curves(SourceTables(spark, tables_dir))
+    cv = SourceTables(spark, tables_dir).curves
     f = "total_curve"
     return cv.select(*KEYS, "week_start", C.inner_product(f, f).alias("inner"),
                      C.l1_norm(f).alias("l1"), C.l2_norm(f).alias("l2"))
@@ -130,7 +125,7 @@ FROM curves
 
 
 def _unit_curves(t: SourceTables) -> DataFrame:
-    return _curves(t).select(*KEYS, "week_start", C.normalize_curve("total_curve").alias("unit_curve"))
+    return t.curves.select(*KEYS, "week_start", C.normalize_curve("total_curve").alias("unit_curve"))
 
 
 def normalize_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +175,7 @@ FROM p WHERE prev IS NOT NULL
 
 def curve_roughness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid L2 norm of the second differences of each weekly total curve."""
-    cv = _curves(SourceTables(spark, tables_dir))
+    cv = SourceTables(spark, tables_dir).curves
     return cv.select(*KEYS, "week_start", C.roughness("total_curve").alias("roughness"))
 
 
@@ -195,7 +190,7 @@ FROM curves
 
 def rescale_covariates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Covariate curves on the model scale: temperature / 25, rain / 15, bookings / 100."""
-    cv = _curves(SourceTables(spark, tables_dir))
+    cv = SourceTables(spark, tables_dir).curves
     return cv.select(*KEYS, "week_start", C.divide_curve("temp_curve", 25.0).alias("temp_scaled"),
                      C.divide_curve("rain_curve", 15.0).alias("rain_scaled"),
                      C.divide_curve("bookings_curve", 100.0).alias("bookings_scaled"))
@@ -211,7 +206,7 @@ FROM curves
 
 def stack_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each week's curves as a 4 x 5 channel-by-day matrix and its 5 x 4 transpose."""
-    cv = _curves(SourceTables(spark, tables_dir))
+    cv = SourceTables(spark, tables_dir).curves
     return (cv.withColumn("channels", F.array(*CURVE_COLS))
             .withColumn("days", C.transpose("channels", 4, 5))
             .select(*KEYS, "week_start", "channels", "days"))
@@ -226,7 +221,7 @@ FROM curves
 
 def flatten_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each week's four curves as one 20-value feature vector."""
-    cv = _curves(SourceTables(spark, tables_dir))
+    cv = SourceTables(spark, tables_dir).curves
     return cv.select(*KEYS, "week_start", F.concat(*CURVE_COLS).alias("features"))
 
 
@@ -244,7 +239,7 @@ def spline_coefficients(spark: SparkSession, tables_dir: str, n_basis: int = 5)
     with plain arithmetic; with five functions the expansion interpolates.
     """
     proj = spline_projection(n_basis=n_basis)
-    cv = _curves(SourceTables(spark, tables_dir))
+    cv = SourceTables(spark, tables_dir).curves
     coefs = []
     for k in range(proj.shape[0]):
         e = None
@@ -259,7 +254,7 @@ def spline_coefficients(spark: SparkSession, tables_dir: str, n_basis: int = 5)
 
 def split_last_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' last eight complete weeks as test, earlier ones as training."""
-    return S.split_last(_curves(SourceTables(spark, tables_dir)), 8).select(*KEYS, "week_start", "split")
+    return S.split_last(SourceTables(spark, tables_dir).curves, 8).select(*KEYS, "week_start", "split")
 
 
 SPLIT_LAST_WEEKS_SQL = "WITH " + WEEKLY_CURVES_CTE + """
@@ -272,7 +267,7 @@ FROM curves
 
 def weekly_curve_design(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's curve as target with 25 features from lagged totals and this week's covariates."""
-    d = SM.curve_design(_curves(SourceTables(spark, tables_dir)), 8)
+    d = SM.curve_design(SourceTables(spark, tables_dir).curves, 8)
     return d.select(*KEYS, "week_start", "features", "target", "split")
 
 
@@ -294,7 +289,7 @@ FROM l WHERE week_index >= 3
 
 def mean_padded_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lag-1 and lag-2 total curves, leading gaps filled by the training mean curve."""
-    out = SM.mean_padded_lags(_curves(SourceTables(spark, tables_dir)), 2)
+    out = SM.mean_padded_lags(SourceTables(spark, tables_dir).curves, 2)
     return out.select(*KEYS, "week_start", "lag1", "lag2")
 
 
@@ -392,7 +387,7 @@ FROM smp WHERE n >= 4
 
 def expanding_folds(spark: SparkSession, tables_dir: str, folds: int = 2) -> DataFrame:
     """Expanding-window backtest folds over each series' complete weeks."""
-    out = SM.expanding_folds(_curves(SourceTables(spark, tables_dir)), folds)
+    out = SM.expanding_folds(SourceTables(spark, tables_dir).curves, folds)
     return out.select(*KEYS, "origin", "week_start", "role")
 
 
@@ -412,7 +407,7 @@ WHERE o.origin >= 1 AND num.wn <= o.origin + 1
 
 def next_week_naive_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next working week's curve of each zone by random walk and by drift."""
-    return SM.next_week_naive_drift(_curves(SourceTables(spark, tables_dir)))
+    return SM.next_week_naive_drift(SourceTables(spark, tables_dir).curves)
 
 
 NEXT_WEEK_NAIVE_DRIFT_SQL = "WITH " + WEEKLY_CURVES_CTE + """,

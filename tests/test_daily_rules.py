@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curvecast.functions.dates import parse_iso_date
 from curvecast.models import daily, fpca
 from curvecast.operators import columns
+from curvecast.operators.weekly import CURVE_COLUMNS, week_summary
 from curvecast.plans.workspace import SourceTables
 from curvecast.session import work_path
 from curvecast.sources import presence
@@ -88,7 +89,7 @@ def test_a_changed_nested_file_is_noticed(spark):
     assert SourceTables(spark, folder).written("rows", ("presence_days",)) is None
 
 
-def test_some_columns_of_the_clean_rows_equal_the_whole_choice(spark):
+def tied_exports(spark):
     """Made-up exports of few different values, so that ties reach every column."""
     rng = np.random.default_rng(3)
     pick = lambda *values: values[rng.integers(len(values))]
@@ -96,7 +97,11 @@ def test_some_columns_of_the_clean_rows_equal_the_whole_choice(spark):
              "string": lambda: pick(None, "a", "b"), "timestamp": lambda: pick(dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2))}
     kinds = {f.name: {"bigint": "long"}.get(t := f.dataType.simpleString(), t) for f in PRESENCE_DAYS}
     fixed = {"site_id": lambda: 1, "zone_id": lambda: pick(1, 2), "date_text": lambda: f"{rng.integers(1, 29)}/1/2024"}
-    raw = spark.createDataFrame([tuple(fixed.get(c, value[k])() for c, k in kinds.items()) for _ in range(600)], PRESENCE_DAYS)
+    return spark.createDataFrame([tuple(fixed.get(c, value[k])() for c, k in kinds.items()) for _ in range(600)], PRESENCE_DAYS)
+
+
+def test_some_columns_of_the_clean_rows_equal_the_whole_choice(spark):
+    raw = tied_exports(spark)
     whole = presence.clean_daily(raw)
     for wanted in (["total"], ["d4", "total"], ["rain", "bookings"]):
         some = presence.clean_daily(raw, columns=wanted)
@@ -105,3 +110,12 @@ def test_some_columns_of_the_clean_rows_equal_the_whole_choice(spark):
         assert found == expected
     plan = presence.clean_daily(raw, columns=["total"])._jdf.queryExecution().optimizedPlan().toString()
     assert "weekday_name" not in plan.split("LogicalRDD")[0]
+
+
+def test_weeks_of_the_latest_exports_take_one_shuffle(spark):
+    raw = tied_exports(spark)
+    for wanted in ([], ["total"], CURVE_COLUMNS):
+        weeks = presence.latest_weeks(raw, wanted)
+        found, expected = (sorted(map(str, df.collect())) for df in (weeks, week_summary(presence.clean_daily(raw), wanted)))
+        assert found == expected and len(found) > 4
+    assert presence.latest_weeks(raw, ["total"])._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
