@@ -119,3 +119,10 @@ def test_weeks_of_the_latest_exports_take_one_shuffle(spark):
         found, expected = (sorted(map(str, df.collect())) for df in (weeks, week_summary(presence.clean_daily(raw), wanted)))
         assert found == expected and len(found) > 4
     assert presence.latest_weeks(raw, ["total"])._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_exports_are_not_sorted_before_they_move(spark):
+    raw = tied_exports(spark)
+    for latest in (presence.clean_daily(raw), presence.latest_weeks(raw, CURVE_COLUMNS)):
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
