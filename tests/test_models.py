@@ -68,6 +68,40 @@ def test_robust_fits_are_spread_over_all_partitions(spark):
     assert used > partitions / 2, (used, partitions)
 
 
+def plain_least_determinant_subset(z, starts=200, seed=7):
+    """Every start followed alone until a step changes nothing."""
+    n, k = z.shape
+    half = (n + k + 1) // 2
+    found = []
+    for chosen in np.random.default_rng(seed).random((starts, n)).argpartition(k, axis=1)[:, :k + 1]:
+        last = None
+        while last != set(chosen):
+            last, part = set(chosen), z[chosen]
+            cov = np.cov(part.T, bias=True) + 1e-9 * np.eye(k)
+            away = z - part.mean(axis=0)
+            chosen = np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away).argpartition(half - 1)[:half]
+        found.append((np.linalg.slogdet(cov)[1], sorted(last)))
+    return min(found)[1]
+
+
+def test_subset_search_measures_no_half_twice(monkeypatch):
+    measured, invert = [], np.linalg.inv
+    rng = np.random.default_rng(4)
+    for z in (rng.normal(size=(60, 4)), np.vstack([rng.normal(size=(40, 4)), rng.normal(3, 1, (25, 4))])):
+        expected = plain_least_determinant_subset(z)
+        monkeypatch.setattr(np.linalg, "inv", lambda covs: (measured.append(np.round(covs, 9)), invert(covs))[1])
+        assert RB.least_determinant_subset(z).tolist() == expected
+        monkeypatch.undo()
+        halves = [cov.tobytes() for covs in measured[1:] for cov in covs]
+        assert len(halves) == len(set(halves))
+        measured.clear()
+
+
+def test_subset_search_takes_half_of_equal_rows():
+    z = np.repeat(np.random.default_rng(4).normal(size=(20, 3)), 3, axis=0)
+    assert len(RB.least_determinant_subset(z)) == 32
+
+
 def test_groups_stay_whole_across_batches():
     rows = pd.DataFrame({"k": [1, 1, 2, 2, 2, 2, 3], "v": range(7)})
     frames = list(whole_groups(iter([rows[:1], rows[1:3], rows[3:5], rows[5:]]), ["k"]))
